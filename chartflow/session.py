@@ -23,7 +23,11 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "chartflow", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings and the UI off."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
@@ -34,22 +38,53 @@ def build_session(master: str | None = None, app_name: str = "chartflow", **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only
-    when it is unset (a local or test session) does this set one, in a new
-    temporary folder of the local machine.
+    On a cluster this setting names storage every executor can reach; the
+    jobs keep their checkpoints and work tables there. Only when it is unset
+    (a local or test session) does this set a checkpoint folder of its own,
+    in a new temporary folder of the local machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="chartflow-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``chartflow`` importable by Python workers (once per application).
+
+    Tasks that run Python (page extraction) unpickle functions of this
+    package. When the package is not installed on the executors, a zip of it
+    is added to the application's Python files.
+    """
+    import importlib.util
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    spec = importlib.util.find_spec("chartflow")
+    pkg_dir = os.path.dirname(spec.origin)
+    out_dir = tempfile.mkdtemp(prefix="chartflow-py-")
+    archive = os.path.join(out_dir, "chartflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
