@@ -281,14 +281,18 @@ def classify_chart_rows(rows: DataFrame, pages: DataFrame, host: str = CHART_HOS
     )
     joined = rows.join(ids, "release_url", "left")
     loadable = ~F.col("missing_cell") & F.col("id").isNotNull()
-    same_id = F.count(F.when(loadable, F.lit(1))).over(Window.partitionBy("chart_date", "id"))
-    reason = (
+    # Only loadable rows take part in the duplicate test, so a day whose rows
+    # all fail never forms one large (date, NULL) group.
+    resolved = joined.where(loadable)
+    same_id = F.count(F.lit(1)).over(Window.partitionBy("chart_date", "id"))
+    resolved = resolved.withColumn("reason", F.when(same_id > 1, F.lit("duplicate_id")).cast("string"))
+    failed = joined.where(~loadable).withColumn(
+        "reason",
         F.when(F.col("missing_cell"), F.lit("missing_cell"))
         .when(F.col("has_page").isNull(), F.lit("no_release_page"))
-        .when(F.col("id").isNull(), F.lit("no_title_id"))
-        .when(same_id > 1, F.lit("duplicate_id"))
+        .otherwise(F.lit("no_title_id")),
     )
-    return joined.withColumn("reason", reason)
+    return resolved.unionByName(failed)
 
 
 def chart_rejects(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:

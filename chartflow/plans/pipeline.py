@@ -66,15 +66,21 @@ def silver_incremental_refresh(wh: Warehouse, landing_facts: DataFrame, since: d
     return zones.after_marker(wh.silver_facts.read(), since)
 
 
-def report_increment(facts: DataFrame, details: DataFrame, stored_report: DataFrame) -> DataFrame:
+def report_increment(
+    facts: DataFrame, details: DataFrame, stored_report: DataFrame | None, state: tuple[int, dt.date | None] | None = None
+) -> DataFrame:
     """The next report week from silver facts newer than the stored report's marker.
 
-    One scalar aggregate gives the next week number and the marker; the
-    marker becomes a literal date filter on the facts.
+    ``state`` is ``(next week, marker)``; when absent, one scalar aggregate
+    over ``stored_report`` gives it. The marker becomes a literal date filter
+    on the facts, so it reaches the scan.
     """
-    state = validation.next_week_number(stored_report).first()
-    increment = zones.after_marker(facts, state["marker"])
-    return report.weekly_report(increment, details, week=int(state["week"]))
+    if state is None:
+        row = validation.next_week_number(stored_report).first()
+        state = (int(row["week"]), row["marker"])
+    week, marker = state
+    increment = zones.after_marker(facts, marker)
+    return report.weekly_report(increment, details, week=int(week))
 
 
 def incremental_report(wh: Warehouse, facts: DataFrame | None = None, details: DataFrame | None = None) -> DataFrame:
@@ -130,14 +136,18 @@ def replay_weekly_runs(wh: Warehouse, facts: DataFrame, details: DataFrame) -> D
         return wh.report.read().where(F.lit(False))
     m0 = start[0] if start[0] is not None else first_fact
     base_week = start[1] if start[1] is not None else 0
+    week, marker = base_week + 1, start[0]
     k = 1
     while True:
         run_day = m0 + dt.timedelta(days=7 * k)
         visible = facts.where(F.col("crawled_date") < F.lit(run_day))
-        rows = report_increment(visible, details, wh.report.read()).checkpoint(eager=True)
-        if not rows.isEmpty():
+        rows = report_increment(visible, details, None, (week, marker)).checkpoint(eager=True)
+        n, newest = rows.agg(F.count(F.lit(1)), F.max("crawled_date")).first()
+        if n:
             wh.report.append(rows)
-        log.info("replay run %d on %s", k, run_day)
+            week += 1
+            marker = newest if marker is None else max(marker, newest)
+        log.info("replay run %d on %s: %d rows", k, run_day, n)
         if run_day > last_fact:
             break
         k += 1

@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Pages can be large; smaller Arrow batches bound Python worker memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
