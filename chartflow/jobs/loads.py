@@ -251,3 +251,8 @@ def replay_weekly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = cleaning.clean_revenue(load(spark, data_dir, "movie_revenue"))
     details = cleaning.clean_details(load(spark, data_dir, "movies_detail"))
     return pipeline.replay_weekly_runs(wh, facts, details)
+
+
+def html_field_extraction_general(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every latest chart, release and FAQ page, in long form."""
+    return X.extract_page_fields(_pages(spark, data_dir))

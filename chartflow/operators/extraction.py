@@ -434,3 +434,65 @@ def chart_revisions(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
     )
     paired = first.join(latest, ["url", "release_link"], "inner")
     return paired.where(~F.col("first_revenue").eqNullSafe(F.col("latest_revenue")))
+
+
+_FIELDS_SCHEMA = "url string, kind string, row_no int, field string, value string"
+
+
+def _page_fields_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    from chartflow.operators.html_fields import parse
+
+    def text_or_none(el):
+        return el.text() if el is not None else None
+
+    for batch in batches:
+        out = []
+        for url, kind, html in zip(batch["url"], batch["kind"], batch["html"]):
+            root = parse(html)
+            if kind == "chart":
+                for i, tr in enumerate(root.find_all("tr")[1:], start=1):
+                    release = tr.find("td", "mojo-field-type-release")
+                    link = release.find("a") if release is not None else None
+                    pct = tr.find_all("td", "mojo-field-type-percent_delta")
+                    values = {
+                        "rank": text_or_none(tr.find("td", "mojo-header-column")),
+                        "money": text_or_none(tr.find("td", "mojo-field-type-money")),
+                        "release_link": link.attrs.get("href") if link is not None else None,
+                        "day_change": pct[0].text() if len(pct) > 0 else None,
+                        "week_change": pct[1].text() if len(pct) > 1 else None,
+                    }
+                    out.extend((url, kind, i, f, v) for f, v in values.items())
+            elif kind == "release":
+                box = root.find("div", "a-box-inner")
+                link = box.find("a", "a-link-normal") if box is not None else None
+                out.append((url, kind, 0, "title_link", link.attrs.get("href") if link is not None else None))
+            elif kind == "faq":
+                out.append((url, kind, 0, "title", text_or_none(root.find("h2", data_testid="subtitle"))))
+                for field, li_id in FAQ_FIELDS:
+                    out.append((url, kind, 0, field, text_or_none(root.find("li", id=li_id))))
+        yield pd.DataFrame(out, columns=["url", "kind", "row_no", "field", "value"])
+
+
+def page_kind(chart_host: str = CHART_HOST, title_host: str = TITLE_HOST) -> Column:
+    """``chart``, ``release``, ``faq`` or ``other`` for a page URL."""
+    return (
+        F.when(chart_url_filter(chart_host), F.lit("chart"))
+        .when(release_url_filter(chart_host), F.lit("release"))
+        .when(faq_url_filter(title_host), F.lit("faq"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def extract_page_fields(pages: DataFrame, chart_host: str = CHART_HOST, title_host: str = TITLE_HOST) -> DataFrame:
+    """Every field of every latest page, in long form: ``(url, kind, row_no, field, value)``.
+
+    Chart pages give one group of fields per table row (``row_no`` from 1);
+    release and FAQ pages give page-level fields (``row_no`` 0). ``value`` is
+    the raw element text (entities decoded, untrimmed) or NULL when the
+    element is absent, so fill rates per field and kind are one aggregate away.
+    Pages of other kinds are skipped.
+    """
+    latest = latest_page_fetch(pages.where(page_kind(chart_host, title_host) != "other"))
+    ship_package(pages.sparkSession)
+    typed = latest.select("url", page_kind(chart_host, title_host).alias("kind"), "html")
+    return typed.mapInPandas(_page_fields_batches, _FIELDS_SCHEMA)

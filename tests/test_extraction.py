@@ -183,3 +183,32 @@ def test_chart_scan_is_pruned(spark, pages, work_dir):
     pages.write.parquet(path)
     plan = X.extract_chart_rows(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(url,https://boxoffice.example.com/date/)" in plan
+
+
+def test_markup_variations():
+    # Made-up markup with the faults fetched pages show.
+    page = (
+        "<HTML><BODY><Div CLASS='a-box-inner'><!-- <a class=\"a-link-normal\" href=\"/wrong/\"> -->"
+        "<script>document.write('<a class=\"a-link-normal\" href=\"/x/\">')</script>"
+        "<b><i>Caf&eacute; &#233;t&#xE9; &amp Co</b></i>"
+        "<A class=a-link-normal href=/title/tt1/>go</A></Div>"
+        "<table><tr><th>h<tr><td class='mojo-header-column'>1<td class=\"mojo-field-type-money\">$5</table>"
+    )
+    root = parse(page)
+    box = root.find("div", "a-box-inner")
+    assert box.find("a", "a-link-normal").attrs["href"] == "/title/tt1/"
+    assert box.find("b").text() == "Café été & Co"
+    rows = root.find_all("tr")
+    assert len(rows) == 2
+    assert rows[1].find("td", "mojo-field-type-money").text() == "$5"
+
+
+def test_extract_page_fields(pages):
+    fields = X.extract_page_fields(pages)
+    got = {(r.kind, r.row_no, r.field): r.value for r in fields.collect() if r.url.endswith("2023-11-18/?page=1")}
+    assert got[("chart", 1, "money")] == "$1,234"
+    assert got[("chart", 3, "week_change")] is None
+    faq = {r.field: r.value for r in fields.where("url like '%tt0000002/faq/'").collect()}
+    assert faq["title"] is None and faq["genre"] == "Genre?Drame, Comédie"
+    kinds = {r.kind for r in fields.select("kind").distinct().collect()}
+    assert kinds == {"chart", "release", "faq"}
