@@ -153,6 +153,19 @@ def weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.weekly_history(silver_facts(spark, data_dir), silver_details(spark, data_dir))
 
 
+def report_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report assembled join by join from its pieces, week 1."""
+    parts = report.report_assembly(silver_facts(spark, data_dir), silver_details(spark, data_dir))
+    return report.report_projection(parts, 1)
+
+
+def report_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assembled report rows projected as the stored report's next week."""
+    parts = report.report_assembly(silver_facts(spark, data_dir), silver_details(spark, data_dir))
+    week = validation.next_week_number(_report(spark, data_dir)).select("week").scalar()
+    return report.report_projection(parts, week)
+
+
 def title_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.title_run_summary(silver_facts(spark, data_dir))
 

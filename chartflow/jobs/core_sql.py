@@ -180,6 +180,11 @@ FROM titles t JOIN moved m ON t.id = m.id JOIN rev r ON t.id = r.id"""
 WEEKLY_REPORT_SQL = f"""{_WITH_SILVER},
 {report_rules_sql("silver_facts", "1")}"""
 
+REPORT_ASSEMBLY_SQL = WEEKLY_REPORT_SQL
+
+REPORT_PROJECTION_SQL = f"""{_WITH_SILVER},
+{report_rules_sql("silver_facts", "(SELECT coalesce(max(week), 0) + 1 FROM weekly_movie_report)")}"""
+
 WEEKLY_HISTORY_SQL = f"""{_WITH_SILVER},
 first_day AS (SELECT min(crawled_date) AS d0 FROM silver_facts),
 bucketed AS (
@@ -320,6 +325,8 @@ CORE_SQL = {
     "rank_change": RANK_CHANGE_SQL,
     "weekly_report": WEEKLY_REPORT_SQL,
     "weekly_history": WEEKLY_HISTORY_SQL,
+    "report_assembly": REPORT_ASSEMBLY_SQL,
+    "report_projection": REPORT_PROJECTION_SQL,
     "title_run_summary": TITLE_RUN_SUMMARY_SQL,
     "next_week_number": NEXT_WEEK_NUMBER_SQL,
     "high_water_mark": HIGH_WATER_MARK_SQL,

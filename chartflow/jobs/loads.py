@@ -256,3 +256,34 @@ def replay_weekly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_field_extraction_general(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every latest chart, release and FAQ page, in long form."""
     return X.extract_page_fields(_pages(spark, data_dir))
+
+
+def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone tables of a new deployment: created when absent, existing data untouched.
+
+    Landing is first filled from the stored tables; creating the tables
+    afterwards (twice) must leave those rows in place. Returns every table
+    with its row count.
+    """
+    wh = _seeded(spark, data_dir, "create_tables", report=True)
+    wh.create_tables()
+    wh.create_tables()
+    tables = {
+        ("landing", "movie_revenue"): wh.landing_facts,
+        ("landing", "movies_detail"): wh.landing_details,
+        ("bronze", "movie_revenue"): wh.bronze_facts,
+        ("bronze", "movies_detail"): wh.bronze_details,
+        ("silver", "movie_revenue"): wh.silver_facts,
+        ("silver", "movies_detail"): wh.silver_details,
+        ("gold", "weekly_movie_report"): wh.report,
+    }
+    counts = [
+        t.read().agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(zone).alias("zone"), F.lit(name).alias("table_name"), "row_count"
+        )
+        for (zone, name), t in tables.items()
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

@@ -51,7 +51,17 @@ SELECT * FROM silver_facts
 WHERE (SELECT max(crawled_date) FROM weekly_movie_report) IS NULL
    OR crawled_date > (SELECT max(crawled_date) FROM weekly_movie_report)"""
 
+CREATE_TABLES_SQL = """
+SELECT 'landing' AS zone, 'movie_revenue' AS table_name, count(*) AS row_count FROM movie_revenue
+UNION ALL SELECT 'landing', 'movies_detail', count(*) FROM movies_detail
+UNION ALL SELECT 'bronze', 'movie_revenue', 0
+UNION ALL SELECT 'bronze', 'movies_detail', 0
+UNION ALL SELECT 'silver', 'movie_revenue', 0
+UNION ALL SELECT 'silver', 'movies_detail', 0
+UNION ALL SELECT 'gold', 'weekly_movie_report', count(*) FROM weekly_movie_report"""
+
 LOADS_SQL = {
+    "create_tables": CREATE_TABLES_SQL,
     "latest_page_fetch": LATEST_PAGE_FETCH_SQL,
     "url_segment": URL_SEGMENT_SQL,
     "late_batches": LATE_BATCHES_SQL,

@@ -117,6 +117,46 @@ def rank_change(facts: DataFrame, details: DataFrame, days: int = 6) -> DataFram
     )
 
 
+def report_projection(assembled: DataFrame, week: int | Column) -> DataFrame:
+    """Report columns in table order from assembled pieces, with the week number added.
+
+    ``assembled`` carries ``id, title, rating, rank_change,
+    weekly_gross_revenue, gross_change_per_week, end_date``; ``end_date``
+    becomes ``crawled_date`` and rating is widened to double.
+    """
+    week_col = week if isinstance(week, Column) else F.lit(week)
+    return assembled.select(
+        "id",
+        "title",
+        week_col.cast("int").alias("week"),
+        F.col("rank_change").cast("int").alias("rank_change"),
+        F.col("rating").cast("double").alias("rating"),
+        F.col("weekly_gross_revenue").cast("double").alias("weekly_gross_revenue"),
+        F.col("gross_change_per_week").cast("double").alias("gross_change_per_week"),
+        F.col("end_date").alias(D),
+    )
+
+
+def report_assembly(facts: DataFrame, details: DataFrame) -> DataFrame:
+    """The report's pieces joined by id: title and rating, rank movement, revenue.
+
+    A title must be in all three. This join-style composition states the
+    report rules piece by piece; :func:`weekly_report` computes the same rows
+    with one shuffle.
+    """
+    kept = _with_details(facts, details)
+    moves = rank_change(kept, details)
+    ends = end_row_lookup(kept).select("id", "gross_change_per_week")
+    revenue = revenue_by_title(kept, details)
+    dims = details.select("id", "title", "rating")
+    return (
+        dims.join(moves, "id", "inner")
+        .join(ends, "id", "inner")
+        .join(revenue, "id", "inner")
+        .select("id", "title", "rating", "rank_change", "weekly_gross_revenue", "gross_change_per_week", "end_date")
+    )
+
+
 def _report_rows(
     joined: DataFrame,
     revenue_days: int,

@@ -86,3 +86,24 @@ def test_report_does_not_depend_on_partitioning(hand):
     a = rows_set(report.weekly_report(facts.repartition(5), details.repartition(3)))
     b = rows_set(report.weekly_report(facts.coalesce(1), details.coalesce(1)))
     assert a == b
+
+
+def test_assembly_equals_fused_report(hand):
+    facts, details = hand
+    fused = report.weekly_report(facts, details, week=3)
+    joined = report.report_projection(report.report_assembly(facts, details), 3)
+    assert rows_set(joined) == rows_set(fused)
+
+
+def test_assembly_equals_fused_report_on_tables(spark, data_root):
+    import os
+
+    from chartflow.operators import cleaning
+    from chartflow.sources.tables import load
+
+    data_dir = os.path.join(data_root, "sf0.1")
+    facts = cleaning.clean_revenue(load(spark, data_dir, "movie_revenue"))
+    details = cleaning.clean_details(load(spark, data_dir, "movies_detail"))
+    fused = rows_set(report.weekly_report(facts, details))
+    assert len(fused) > 0
+    assert rows_set(report.report_projection(report.report_assembly(facts, details), 1)) == fused
