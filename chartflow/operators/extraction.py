@@ -41,6 +41,17 @@ def _re_host(host: str) -> str:
     return host.replace(".", r"\.")
 
 
+def slim_html(c: Column | str = "html") -> Column:
+    """Page HTML without ``<img>`` tags, removed on the JVM before pages go to Python.
+
+    Images are void elements with no text; their long signed links are a
+    large share of page bytes, so dropping them cuts Arrow transfer and parse
+    time without changing any extracted field.
+    """
+    h = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(h, r"(?i)<img\b[^>]*>", "")
+
+
 def successful(pages: DataFrame) -> Column:
     return (F.col("status") == 200) & F.col("html").isNotNull()
 
@@ -169,7 +180,9 @@ def _parse_faq_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 def chart_page_rows(chart_pages: DataFrame) -> DataFrame:
     """Every row of every given chart page, with each cell's raw text (NULL if absent)."""
     ship_package(chart_pages.sparkSession)
-    parsed = chart_pages.select("url", "fetch_id", "html").mapInPandas(_parse_chart_batches, _CHART_SCHEMA)
+    parsed = chart_pages.select("url", "fetch_id", slim_html().alias("html")).mapInPandas(
+        _parse_chart_batches, _CHART_SCHEMA
+    )
     missing = (
         F.col("rank").isNull()
         | F.col("money").isNull()
@@ -204,7 +217,7 @@ def release_page_ids(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
     """Every latest release page with its title link and id (NULL when there is none)."""
     latest = _latest(pages, release_url_filter(host))
     ship_package(pages.sparkSession)
-    parsed = latest.select("url", "html").mapInPandas(_parse_release_batches, "url string, href string")
+    parsed = latest.select("url", slim_html().alias("html")).mapInPandas(_parse_release_batches, "url string, href string")
     seg = url_segment("href")
     return parsed.select("url", F.when(seg != "", seg).alias("id"))
 
@@ -219,7 +232,7 @@ def extract_title_details(pages: DataFrame, host: str = TITLE_HOST) -> DataFrame
     latest = _latest(pages, faq_url_filter(host))
     ship_package(pages.sparkSession)
     schema = "url string, title string, " + ", ".join(f"{f} string" for f, _ in FAQ_FIELDS)
-    parsed = latest.select("url", "html").mapInPandas(_parse_faq_batches, schema)
+    parsed = latest.select("url", slim_html().alias("html")).mapInPandas(_parse_faq_batches, schema)
     null_text = F.lit("null")
     return parsed.select(
         faq_id_of("url").alias("id"),
@@ -263,22 +276,30 @@ def details_for_chart(pages: DataFrame, chart_host: str = CHART_HOST, title_host
     )
 
 
-def classify_chart_rows(rows: DataFrame, pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
+def linked_release_ids(rows: DataFrame, pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
+    """Title ids of only the release pages the given chart rows link to.
+
+    ``rows`` is read twice (for the links, then by the caller), so pass
+    materialized rows to parse each chart page once.
+    """
+    needed = rows.where(F.col("release_link").isNotNull()).select(
+        release_url(F.col("release_link"), host).alias("url")
+    ).distinct()
+    return release_page_ids(pages.where(release_url_filter(host)).join(needed, "url", "left_semi"), host)
+
+
+def classify_chart_rows(rows: DataFrame, release_ids: DataFrame, host: str = CHART_HOST) -> DataFrame:
     """Chart rows (from :func:`chart_page_rows`) with their title ``id`` and a reject ``reason``.
 
-    ``reason`` is NULL for a loadable row, else the first that applies:
-    ``missing_cell`` (a required cell absent, or fewer than two percent
-    cells), ``no_release_page`` (no successful fetch of the release URL),
-    ``no_title_id`` (the release page yields no id), ``duplicate_id`` (another
-    row of the same date resolves to the same id). Only the release pages the
-    rows link to are read.
+    ``release_ids`` is ``(url, id)`` of the latest release pages
+    (:func:`release_page_ids`). ``reason`` is NULL for a loadable row, else
+    the first that applies: ``missing_cell`` (a required cell absent, or
+    fewer than two percent cells), ``no_release_page`` (no successful fetch of
+    the release URL), ``no_title_id`` (the release page yields no id),
+    ``duplicate_id`` (another row of the same date resolves to the same id).
     """
     rows = rows.withColumn("release_url", release_url(F.col("release_link"), host))
-    needed = rows.where(F.col("release_url").isNotNull()).select(F.col("release_url").alias("url")).distinct()
-    linked = pages.where(release_url_filter(host)).join(needed, "url", "left_semi")
-    ids = release_page_ids(linked, host).select(
-        F.col("url").alias("release_url"), F.lit(True).alias("has_page"), "id"
-    )
+    ids = release_ids.select(F.col("url").alias("release_url"), F.lit(True).alias("has_page"), "id")
     joined = rows.join(ids, "release_url", "left")
     loadable = ~F.col("missing_cell") & F.col("id").isNotNull()
     # Only loadable rows take part in the duplicate test, so a day whose rows
@@ -297,7 +318,7 @@ def classify_chart_rows(rows: DataFrame, pages: DataFrame, host: str = CHART_HOS
 
 def chart_rejects(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
     """Chart rows of the latest chart pages that cannot be loaded, each with its reason."""
-    rows = classify_chart_rows(latest_chart_rows(pages, host), pages, host)
+    rows = classify_chart_rows(latest_chart_rows(pages, host), release_page_ids(pages, host), host)
     return rows.where(F.col("reason").isNotNull()).select("url", "row_no", "reason")
 
 
@@ -494,5 +515,5 @@ def extract_page_fields(pages: DataFrame, chart_host: str = CHART_HOST, title_ho
     """
     latest = latest_page_fetch(pages.where(page_kind(chart_host, title_host) != "other"))
     ship_package(pages.sparkSession)
-    typed = latest.select("url", page_kind(chart_host, title_host).alias("kind"), "html")
+    typed = latest.select("url", page_kind(chart_host, title_host).alias("kind"), slim_html().alias("html"))
     return typed.mapInPandas(_page_fields_batches, _FIELDS_SCHEMA)

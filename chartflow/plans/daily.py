@@ -22,8 +22,10 @@ log = logging.getLogger(__name__)
 
 def _load_chart_pages(wh: Warehouse, pages: DataFrame, charts: DataFrame, chart_host: str, title_host: str) -> DataFrame:
     """Load the given chart pages' rows; returns the new fact rows (checkpointed)."""
-    rows = X.chart_page_rows(X.latest_page_fetch(charts).select("url", "fetch_id", "html"))
-    classified = X.classify_chart_rows(rows, pages, chart_host).checkpoint(eager=True)
+    # Parse each chart page once: the rows feed both the release-page lookup and the classification.
+    rows = X.chart_page_rows(X.latest_page_fetch(charts).select("url", "fetch_id", "html")).checkpoint(eager=True)
+    release_ids = X.linked_release_ids(rows, pages, chart_host)
+    classified = X.classify_chart_rows(rows, release_ids, chart_host).checkpoint(eager=True)
     rejects = classified.where(F.col("reason").isNotNull())
     if not rejects.isEmpty():
         wh.quarantine.append(
