@@ -14,17 +14,17 @@ Report rules, for one increment of cleaned facts:
 6. a title is reported only with a fact exactly on ``start`` and at least one
    fact in the revenue span; ``crawled_date`` is ``end``.
 
-Plan: one join of facts to details on ``id``, one window over ``id`` for
-``end``, then one aggregate by ``id`` with conditional sums and maxima. The
-join, window and aggregate share one hash partitioning by ``id``, so the
-facts are shuffled once; the bounds are a scalar subquery (one row). A title
-has at most one fact per chart day, so no ``id`` group outgrows the number of
-days in the increment.
+Plan: every per-title quantity is a decomposable aggregate (min, max,
+``max_by``, conditional sum), so Spark combines each title's rows inside every
+task before the shuffle and a title holding a large share of all rows costs
+no more than any other. The only join on fact rows is the start-row lookup,
+keyed by ``(week, id, date)``, which no two fact rows share. Bounds are one
+row per week and are broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = [
@@ -158,46 +158,75 @@ def report_assembly(facts: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def _report_rows(
-    joined: DataFrame,
+    facts: DataFrame,
+    details: DataFrame,
     revenue_days: int,
     rank_days: int,
     start: str,
+    single: bool = False,
 ) -> DataFrame:
-    """Report rows from facts joined to details carrying ``week``, ``lo`` and ``hi``."""
-    per_title = Window.partitionBy("week", "id")
-    rows = joined.withColumn("end", F.max(D).over(per_title))
-    window_from = F.greatest(F.date_sub("end", rank_days), F.col("lo"))
+    """Report rows for facts carrying a ``week`` column, each week a separate increment.
+
+    ``single`` marks one increment (one week value): its bounds are one row
+    and are attached as a scalar subquery rather than joined.
+
+    Steps, each safe when one title holds a large share of the rows:
+
+    1. per (week, id) date span, by partial aggregation;
+    2. per-week bounds ``lo``, ``hi`` over titles that have details (one row a
+       week, broadcast);
+    3. per (week, id) end date, end row, revenue in the span, again by partial
+       aggregation, so a title's rows are pre-reduced in every task before
+       the shuffle;
+    4. the start row, by a join on ``(week, id, date)``, a key each fact row
+       holds alone, so no join key is hot.
+    """
+    rows = facts.select("week", "id", "rank", "revenue", "gross_change_per_week", D)
+    dims = details.select("id", "title", "rating")
+    spans = rows.groupBy("week", "id").agg(F.min(D).alias("first"), F.max(D).alias("last"))
+    bounds = (
+        spans.join(dims.select("id"), "id", "left_semi")
+        .groupBy("week")
+        .agg(F.min("first").alias("lo"), F.max("last").alias("hi"))
+    )
+    if single:
+        merged = bounds.select(F.struct("lo", "hi").alias("b")).scalar()
+        rows = rows.withColumns({"lo": merged.getField("lo"), "hi": merged.getField("hi")})
+    else:
+        # One row per week: bounded by the date span, never by the rows.
+        rows = rows.join(F.broadcast(bounds), "week", "inner")
     in_revenue = F.col(D) >= F.date_sub("hi", revenue_days)
-    on_end = F.col(D) == F.col("end")
+    # lo and hi depend on the week alone; as grouping keys they keep every
+    # aggregation buffer fixed-width, so Spark uses a hash aggregate.
+    per_title = rows.groupBy("week", "id", "lo", "hi").agg(
+        F.max(D).alias("end"),
+        F.max_by("rank", D).alias("end_rank"),
+        F.max_by("gross_change_per_week", D).alias("end_change"),
+        F.sum(F.when(in_revenue, F.col("revenue"))).alias("weekly_gross_revenue"),
+        F.count(F.when(in_revenue, F.lit(1))).alias("n_revenue"),
+    )
+    per_title = per_title.where(F.col("n_revenue") > 0).join(dims, "id", "inner")
+    per_title = per_title.withColumn("start_date", F.greatest(F.date_sub("end", rank_days), F.col("lo")))
+    facts_at = rows.select("week", "id", F.col(D).alias("start_date"), F.col("rank").alias("start_rank"))
     if start == "exact":
-        on_start = F.col(D) == window_from
-        start_rank = F.max(F.when(on_start, F.col("rank")))
-        has_start = F.count(F.when(on_start, F.lit(1))) > 0
+        starts = per_title.join(facts_at, ["week", "id", "start_date"], "inner")
     elif start == "first_seen":
-        in_span = F.col(D) >= window_from
-        start_rank = F.min_by(F.when(in_span, F.col("rank")), F.when(in_span, F.col(D)))
-        has_start = F.count(F.when(in_span, F.lit(1))) > 0
+        window = per_title.select("week", "id", F.col("start_date").alias("from_date"))
+        candidates = facts_at.join(window, ["week", "id"], "inner").where(F.col("start_date") >= F.col("from_date"))
+        first_rank = candidates.groupBy("week", "id").agg(
+            F.min_by("start_rank", "start_date").alias("start_rank")
+        )
+        starts = per_title.join(first_rank, ["week", "id"], "inner")
     else:
         raise ValueError(f"start must be 'exact' or 'first_seen', not {start!r}")
-    # title and rating depend on id alone; grouping by them keeps the
-    # aggregation buffers fixed-width, so Spark can use a hash aggregate.
-    agg = rows.groupBy("week", "id", "title", "rating").agg(
-        F.sum(F.when(in_revenue, F.col("revenue"))).alias("weekly_gross_revenue"),
-        (F.count(F.when(in_revenue, F.lit(1))) > 0).alias("has_revenue"),
-        start_rank.alias("start_rank"),
-        has_start.alias("has_start"),
-        F.max(F.when(on_end, F.col("rank"))).alias("end_rank"),
-        F.max(F.when(on_end, F.col("gross_change_per_week"))).alias("gross_change_per_week"),
-        F.max("end").alias("end"),
-    )
-    return agg.where(F.col("has_revenue") & F.col("has_start")).select(
+    return starts.select(
         "id",
         "title",
         F.col("week").cast("int").alias("week"),
         (F.col("start_rank") - F.col("end_rank")).cast("int").alias("rank_change"),
         F.col("rating").cast("double").alias("rating"),
         F.col("weekly_gross_revenue").cast("double").alias("weekly_gross_revenue"),
-        F.col("gross_change_per_week").cast("double").alias("gross_change_per_week"),
+        F.col("end_change").cast("double").alias("gross_change_per_week"),
         F.col("end").alias(D),
     )
 
@@ -218,11 +247,9 @@ def weekly_report(
     window instead of requiring a row exactly on the window start.
     An empty increment gives an empty report.
     """
-    joined = fact_dimension_join(facts, details)
-    lo, hi = _bounds_scalars(joined)
     week_col = week if isinstance(week, Column) else F.lit(week)
-    joined = joined.withColumns({"week": week_col, "lo": lo, "hi": hi})
-    return _report_rows(joined, revenue_days, rank_days, start)
+    rows = facts.withColumn("week", week_col.cast("int"))
+    return _report_rows(rows, details, revenue_days, rank_days, start, single=True)
 
 
 def week_of(date_col: Column | str, first_day: Column) -> Column:
@@ -243,16 +270,11 @@ def weekly_history(
 
     Facts are bucketed into seven-day weeks from ``first_day`` (default: the
     oldest fact date) and the report rules apply within each week. The
-    per-week bounds table has one row per week, so it is broadcast; the
-    facts are shuffled once, by ``id``.
+    per-week bounds table has one row per week, so it is broadcast.
     """
     if first_day is None:
         first = facts.agg(F.min(D)).scalar()
     else:
         first = F.lit(first_day).cast("date")
-    scoped = facts.where(F.col(D) >= first)
-    joined = fact_dimension_join(scoped, details).withColumn("week", week_of(D, first))
-    bounds = joined.groupBy("week").agg(F.min(D).alias("lo"), F.max(D).alias("hi"))
-    # One row per seven-day bucket: bounded by the date span, never by rows.
-    joined = joined.join(F.broadcast(bounds), "week", "inner")
-    return _report_rows(joined, revenue_days, rank_days, start)
+    scoped = facts.where(F.col(D) >= first).withColumn("week", week_of(D, first))
+    return _report_rows(scoped, details, revenue_days, rank_days, start)

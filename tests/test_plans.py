@@ -29,10 +29,13 @@ def test_top_n_is_take_ordered(spark, data_dir):
     assert "TakeOrderedAndProject" in executed(core.top_n(spark, data_dir))
 
 
-def test_report_shuffles_facts_once_by_id(spark, data_dir):
-    plan = executed(core.weekly_report(spark, data_dir))
-    keys = set(re.findall(r"Exchange hashpartitioning\(([a-z_]+)#", plan))
-    assert keys == {"id"}
+@pytest.mark.parametrize("name", ["weekly_report", "weekly_history"])
+def test_report_pre_aggregates_titles(spark, data_dir, name):
+    plan = executed(getattr(core, name)(spark, data_dir))
+    # Per-title work is map-side combined hash aggregation; no window holds a title's rows in one task.
+    assert "partial_max_by(rank" in plan and "partial_sum(" in plan
+    assert "Window" not in plan and "SortAggregate" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert not any(node in plan for node in PYTHON_NODES)
 
 
