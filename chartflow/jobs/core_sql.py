@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the queries of ``core`` return.
+"""Result SQL (DuckDB dialect) stating what the queries of ``core`` return.
 
 Each constant is one self-contained query over the stored tables registered
 as views under their own names. They are written independently of the
@@ -301,7 +301,7 @@ SELECT * FROM (
   UNION ALL SELECT 8, 'genre', 'string', true, count(*) FILTER (WHERE genre IS NULL), count(*) FROM silver_details
   UNION ALL SELECT 9, 'crawled_date', 'date', true, count(*) FILTER (WHERE crawled_date IS NULL), count(*) FROM silver_details)"""
 
-# Query name -> reference SQL.
+# Query name -> result SQL.
 CORE_SQL = {
     "parse_amount": PARSE_AMOUNT_SQL,
     "parse_percent": PARSE_PERCENT_SQL,

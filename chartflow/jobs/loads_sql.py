@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries of ``loads`` whose result SQL can state.
+"""Result SQL (DuckDB dialect) for the queries of ``loads`` whose result SQL can state.
 
 HTML extraction and batch decoding have no SQL statement here; they are
 checked by round trips and brute-force decoders in the tests.

@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every query with result SQL gives the same rows as DuckDB over the same tables."""
 
 import os
 
