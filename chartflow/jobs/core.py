@@ -170,6 +170,11 @@ def title_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.title_run_summary(silver_facts(spark, data_dir))
 
 
+def title_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title's weekly revenue series from the oldest cleaned fact."""
+    return validation.title_weekly_series(silver_facts(spark, data_dir))
+
+
 # --- markers and checks ---------------------------------------------------
 
 

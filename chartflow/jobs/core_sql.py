@@ -213,6 +213,12 @@ SELECT id, min(crawled_date) AS first_date, max(crawled_date) AS last_date, coun
   min(rank) AS best_rank, sum(revenue) AS total_revenue
 FROM silver_facts GROUP BY id"""
 
+TITLE_WEEKLY_SERIES_SQL = f"""WITH {SILVER_FACTS},
+first_day AS (SELECT min(crawled_date) AS d0 FROM silver_facts)
+SELECT id, CAST(floor((crawled_date - d0) / 7) + 1 AS INTEGER) AS week, min(crawled_date) AS week_start,
+  count(*) AS days, min(rank) AS best_rank, sum(revenue) AS revenue
+FROM silver_facts, first_day GROUP BY ALL"""
+
 NEXT_WEEK_NUMBER_SQL = """
 SELECT CAST(coalesce(max(week), 0) + 1 AS INTEGER) AS week, max(crawled_date) AS marker FROM weekly_movie_report"""
 
@@ -328,6 +334,7 @@ CORE_SQL = {
     "report_assembly": REPORT_ASSEMBLY_SQL,
     "report_projection": REPORT_PROJECTION_SQL,
     "title_run_summary": TITLE_RUN_SUMMARY_SQL,
+    "title_weekly_series": TITLE_WEEKLY_SERIES_SQL,
     "next_week_number": NEXT_WEEK_NUMBER_SQL,
     "high_water_mark": HIGH_WATER_MARK_SQL,
     "row_count": ROW_COUNT_SQL,

@@ -91,6 +91,10 @@ def chart_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.chart_rejects(_pages(spark, data_dir))
 
 
+def chart_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.chart_load_health(_pages(spark, data_dir))
+
+
 def chart_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.chart_revisions(_pages(spark, data_dir))
 

@@ -517,3 +517,22 @@ def extract_page_fields(pages: DataFrame, chart_host: str = CHART_HOST, title_ho
     ship_package(pages.sparkSession)
     typed = latest.select("url", page_kind(chart_host, title_host).alias("kind"), slim_html().alias("html"))
     return typed.mapInPandas(_page_fields_batches, _FIELDS_SCHEMA)
+
+
+REJECT_REASONS = ["missing_cell", "no_release_page", "no_title_id", "duplicate_id"]
+
+
+def chart_load_health(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
+    """Per chart date: rows on the latest chart pages, rows loadable, and rejects by reason.
+
+    One aggregate by date over the classified rows; watching it over time
+    shows when the chart layout or the release pages change.
+    """
+    rows = classify_chart_rows(latest_chart_rows(pages, host), release_page_ids(pages, host), host)
+    per_reason = [F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
+    return rows.groupBy("chart_date").agg(
+        F.count_distinct("url").cast("long").alias("pages"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("reason").isNull()).alias("loadable"),
+        *per_reason,
+    )

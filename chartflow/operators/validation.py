@@ -65,3 +65,21 @@ def title_run_summary(facts: DataFrame) -> DataFrame:
         F.min("rank").alias("best_rank"),
         F.sum("revenue").alias("total_revenue"),
     )
+
+
+def title_weekly_series(facts: DataFrame, first_day=None) -> DataFrame:
+    """Each title's revenue, days charted and best rank per seven-day week.
+
+    Weeks count from ``first_day`` (default: the oldest fact date) as in the
+    weekly history, so the series covers a title's whole run rather than one
+    report window. Partial aggregation pre-reduces each title in every task.
+    """
+    first = facts.agg(F.min("crawled_date")).scalar() if first_day is None else F.lit(first_day).cast("date")
+    week = (F.floor(F.datediff("crawled_date", first) / 7) + 1).cast("int")
+    scoped = facts.where(F.col("crawled_date") >= first).withColumn("week", week)
+    return scoped.groupBy("id", "week").agg(
+        F.min("crawled_date").alias("week_start"),
+        F.count(F.lit(1)).alias("days"),
+        F.min("rank").alias("best_rank"),
+        F.sum("revenue").alias("revenue"),
+    )

@@ -212,3 +212,13 @@ def test_extract_page_fields(pages):
     assert faq["title"] is None and faq["genre"] == "Genre?Drame, Comédie"
     kinds = {r.kind for r in fields.select("kind").distinct().collect()}
     assert kinds == {"chart", "release", "faq"}
+
+
+def test_chart_load_health_agrees_with_rejects(pages):
+    health = {r.chart_date: r for r in X.chart_load_health(pages).collect()}
+    day = health[dt.date(2023, 11, 18)]
+    assert (day.pages, day.rows, day.loadable) == (1, 7, 2)
+    assert (day.missing_cell, day.no_release_page, day.no_title_id, day.duplicate_id) == (1, 1, 1, 2)
+    assert dt.date(2023, 11, 19) not in health  # a header-only page has no rows to count
+    rejects = X.chart_rejects(pages).count()
+    assert sum(r.rows - r.loadable for r in health.values()) == rejects
