@@ -68,25 +68,36 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``chartflow`` importable by Python workers (once per application).
 
     Tasks that run Python (page extraction) unpickle functions of this
-    package. When the package is not installed on the executors, a zip of it
-    is added to the application's Python files.
+    package. A zip of the package is written to the shared checkpoint folder
+    and added to the application's Python files, so executors fetch it from
+    shared storage.
     """
     import importlib.util
+    import io
     import os
     import zipfile
 
-    app = spark.sparkContext.applicationId
+    sc = spark.sparkContext
+    app = sc.applicationId
     if app in _SHIPPED:
         return
     spec = importlib.util.find_spec("chartflow")
     pkg_dir = os.path.dirname(spec.origin)
-    out_dir = tempfile.mkdtemp(prefix="chartflow-py-")
-    archive = os.path.join(out_dir, "chartflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
+    target = f"{checkpoint_root(spark)}/_pyfiles/{app}-{uuid.uuid4().hex[:8]}/chartflow.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
