@@ -124,3 +124,64 @@ class AppendTable:
             .partitionBy(self.partition_by)
             .parquet(self.path)
         )
+
+
+class BucketedTable:
+    """A keyed table stored in hash buckets of its key, partitioned by bucket.
+
+    An upsert reads and rewrites only the buckets its incoming keys fall in
+    (dynamic partition overwrite), so its cost follows the size of the change,
+    not of the table. Each bucket is replaced whole at commit; rerunning an
+    upsert gives the same buckets.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int = 64):
+        self.spark, self.path, self.schema, self.key, self.buckets = spark, path.rstrip("/"), schema, key, buckets
+
+    def bucket_of(self, key_col):
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
+
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField("bucket", T.IntegerType())])
+
+    def read(self) -> DataFrame:
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        return df.select(*[f.name for f in self.schema.fields])
+
+    def read_buckets(self, buckets: DataFrame) -> DataFrame:
+        """Rows of the given buckets (a one-column frame of bucket numbers, at most ``buckets`` rows)."""
+        from pyspark.sql import functions as F
+
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        # At most one row per bucket: a bounded broadcast that prunes partitions.
+        df = df.join(F.broadcast(buckets), "bucket", "left_semi")
+        return df.select(*[f.name for f in self.schema.fields])
+
+    def _with_bucket(self, df: DataFrame) -> DataFrame:
+        rows = conform(df, self.schema)
+        return rows.withColumn("bucket", self.bucket_of(rows[self.key]))
+
+    def create_if_absent(self) -> None:
+        if not exists(self.spark, self.path):
+            self.write(self.spark.createDataFrame([], self.schema))
+
+    def write(self, df: DataFrame) -> None:
+        """Replace the whole table."""
+        (
+            self._with_bucket(df)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("bucket")
+            .parquet(self.path)
+        )
+
+    def replace_buckets(self, df: DataFrame) -> None:
+        """Replace exactly the buckets present in ``df`` (rows already merged with their bucket's stored rows)."""
+        rows = self._with_bucket(df).checkpoint(eager=True)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path)

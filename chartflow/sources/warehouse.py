@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from chartflow import schemas
-from chartflow.sources.store import AppendTable, SnapshotTable
+from chartflow.sources.store import AppendTable, BucketedTable, SnapshotTable
 
 QUARANTINE = T.StructType(
     [
@@ -50,8 +50,8 @@ class Warehouse:
         return AppendTable(self.spark, self._p("landing", "movie_revenue"), schemas.RAW_FACTS, "crawled_date")
 
     @property
-    def landing_details(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, self._p("landing", "movies_detail"), schemas.RAW_DETAILS)
+    def landing_details(self) -> BucketedTable:
+        return BucketedTable(self.spark, self._p("landing", "movies_detail"), schemas.RAW_DETAILS, "id")
 
     # bronze
     @property

@@ -46,3 +46,22 @@ def test_conform_rejects_missing_column(spark):
     df = spark.createDataFrame([("a",)], "id string")
     with pytest.raises(MissingColumnError):
         conform(df, schemas.RAW_DETAILS)
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, work_dir):
+    from chartflow.plans.landing import dimension_upsert
+    from chartflow.sources.store import BucketedTable
+
+    t = BucketedTable(spark, f"{work_dir}/details", schemas.RAW_DETAILS, "id", buckets=8)
+    rows = [(f"t{i}", f"T{i}", "", "", "", "", "", "", D) for i in range(40)]
+    t.write(spark.createDataFrame(rows, schemas.RAW_DETAILS))
+    before = set(t.read().inputFiles())
+    incoming = spark.createDataFrame([("t3", "New", "", "", "", "", "", "", D + dt.timedelta(1)),
+                                      ("zz", "Z", "", "", "", "", "", "", D)], schemas.RAW_DETAILS)
+    dimension_upsert(t, incoming, order=["crawled_date"])
+    after = {r.id: (r.title, r.crawled_date) for r in t.read().collect()}
+    assert after["t3"] == ("T3", D + dt.timedelta(1)) and after["zz"] == ("Z", D) and len(after) == 41
+    touched = {r.b for r in incoming.select(t.bucket_of(incoming["id"]).alias("b")).collect()}
+    kept = set(t.read().inputFiles()) & before
+    assert kept and all(f"bucket={b}/" not in f for f in kept for b in touched)
+    assert len(kept) == len([f for f in before if not any(f"bucket={b}/" in f for b in touched)])
