@@ -1,6 +1,6 @@
 """Zone tables on a shared file system, written only through Spark.
 
-Two layouts:
+Three layouts:
 
 * **Snapshot tables** (dimension, silver tables): each write goes to a new
   version folder ``<table>/v=<n>``; the newest version holding Spark's
@@ -10,6 +10,8 @@ Two layouts:
   Parquet partitioned by a date or week column; appends are atomic per job
   through Spark's commit protocol, and single partitions can be replaced
   with dynamic partition overwrite.
+* **Bucketed tables** (landing details): partitioned by a hash bucket of the
+  key; an upsert replaces only the buckets its keys fall in.
 
 Old snapshot versions are kept; pruning them is left to the table's owner.
 """
