@@ -141,10 +141,15 @@ def replay_weekly_runs(wh: Warehouse, facts: DataFrame, details: DataFrame) -> D
     while True:
         run_day = m0 + dt.timedelta(days=7 * k)
         visible = facts.where(F.col("crawled_date") < F.lit(run_day))
-        rows = report_increment(visible, details, None, (week, marker)).checkpoint(eager=True)
-        n, newest = rows.agg(F.count(F.lit(1)), F.max("crawled_date")).first()
+        # The run's rows depend only on the facts and the two scalars, not on
+        # the report table, so they are appended directly; the row count and
+        # newest date are observed during that write (a run with no rows
+        # appends nothing).
+        obs = Observation(f"replay_run_{k}")
+        rows = report_increment(visible, details, None, (week, marker))
+        wh.report.append(rows.observe(obs, F.count(F.lit(1)).alias("n"), F.max("crawled_date").alias("newest")))
+        n, newest = obs.get["n"], obs.get["newest"]
         if n:
-            wh.report.append(rows)
             week += 1
             marker = newest if marker is None else max(marker, newest)
         log.info("replay run %d on %s: %d rows", k, run_day, n)
