@@ -250,11 +250,17 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_weekly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly runs replayed from a copy of the stored report.
+
+    The cleaned facts are written once as the warehouse's date-partitioned
+    silver table, so each run's increment filter prunes date partitions
+    instead of re-reading and re-parsing every landing row.
+    """
     wh = _warehouse(spark, "replay_weekly_runs")
     wh.seed_report(load(spark, data_dir, "weekly_movie_report"))
-    facts = cleaning.clean_revenue(load(spark, data_dir, "movie_revenue"))
-    details = cleaning.clean_details(load(spark, data_dir, "movies_detail"))
-    return pipeline.replay_weekly_runs(wh, facts, details)
+    wh.silver_facts.overwrite(cleaning.clean_revenue(load(spark, data_dir, "movie_revenue")))
+    wh.silver_details.write(cleaning.clean_details(load(spark, data_dir, "movies_detail")))
+    return pipeline.replay_weekly_runs(wh, wh.silver_facts.read(), wh.silver_details.read())
 
 
 def html_field_extraction_general(spark: SparkSession, data_dir: str) -> DataFrame:

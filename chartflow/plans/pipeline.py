@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartflow.operators import cleaning, report, validation
@@ -30,27 +30,25 @@ def bronze_ingest(wh: Warehouse, landing_facts: DataFrame, landing_details: Data
     wh.bronze_facts.create_if_absent()
     wh.bronze_details.create_if_absent()
     marker = zones.newest_date(wh.bronze_facts.read())
-    new = zones.after_marker(landing_facts, marker)
-    facts_obs = Observation("bronze_facts")
-    wh.bronze_facts.append(new.observe(facts_obs, F.count(F.lit(1)).alias("rows")))
-    details_obs = Observation("bronze_details")
-    wh.bronze_details.write(landing_details.observe(details_obs, F.count(F.lit(1)).alias("rows")))
-    counts = {"bronze_facts_appended": facts_obs.get["rows"], "bronze_details_written": details_obs.get["rows"]}
+    wh.bronze_facts.append(zones.after_marker(landing_facts, marker))
+    wh.bronze_details.write(landing_details)
+    # Counted from what was written: the new date partitions only, and the new snapshot.
+    counts = {
+        "bronze_facts_appended": zones.after_marker(wh.bronze_facts.read(), marker).count(),
+        "bronze_details_written": wh.bronze_details.read().count(),
+    }
     log.info("bronze_ingest: %s (marker %s)", counts, marker)
     return counts
 
 
 def refresh_silver(wh: Warehouse) -> dict:
     """Rebuild both silver tables from bronze."""
-    facts_obs = Observation("silver_facts")
-    wh.silver_facts.overwrite(
-        cleaning.clean_revenue(wh.bronze_facts.read()).observe(facts_obs, F.count(F.lit(1)).alias("rows"))
-    )
-    details_obs = Observation("silver_details")
-    wh.silver_details.write(
-        cleaning.clean_details(wh.bronze_details.read()).observe(details_obs, F.count(F.lit(1)).alias("rows"))
-    )
-    counts = {"silver_facts_written": facts_obs.get["rows"], "silver_details_written": details_obs.get["rows"]}
+    wh.silver_facts.overwrite(cleaning.clean_revenue(wh.bronze_facts.read()))
+    wh.silver_details.write(cleaning.clean_details(wh.bronze_details.read()))
+    counts = {
+        "silver_facts_written": wh.silver_facts.read().count(),
+        "silver_details_written": wh.silver_details.read().count(),
+    }
     log.info("refresh_silver: %s", counts)
     return counts
 
@@ -142,13 +140,12 @@ def replay_weekly_runs(wh: Warehouse, facts: DataFrame, details: DataFrame) -> D
         run_day = m0 + dt.timedelta(days=7 * k)
         visible = facts.where(F.col("crawled_date") < F.lit(run_day))
         # The run's rows depend only on the facts and the two scalars, not on
-        # the report table, so they are appended directly; the row count and
-        # newest date are observed during that write (a run with no rows
-        # appends nothing).
-        obs = Observation(f"replay_run_{k}")
-        rows = report_increment(visible, details, None, (week, marker))
-        wh.report.append(rows.observe(obs, F.count(F.lit(1)).alias("n"), F.max("crawled_date").alias("newest")))
-        n, newest = obs.get["n"], obs.get["newest"]
+        # the report table, so they are appended directly (a run with no rows
+        # appends nothing); its count and newest date are then read from the
+        # run's own week partition.
+        wh.report.append(report_increment(visible, details, None, (week, marker)))
+        written = wh.report.read().where(F.col("week") == F.lit(week))
+        n, newest = written.agg(F.count(F.lit(1)), F.max("crawled_date")).first()
         if n:
             week += 1
             marker = newest if marker is None else max(marker, newest)

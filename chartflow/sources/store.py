@@ -87,11 +87,20 @@ class SnapshotTable:
 
 
 class AppendTable:
-    """A table that grows by appends, partitioned by one column."""
+    """A table that grows by appends, partitioned by one column.
+
+    Writes carry Spark's ``rebalance`` hint on the partition column: adaptive
+    execution then gathers each partition value's rows into few files, and
+    splits a value with very many rows across several tasks, so neither tiny
+    files nor one oversized task appear.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: str):
         self.spark, self.path, self.schema, self.partition_by = spark, path.rstrip("/"), schema, partition_by
 
+    def _rows(self, df: DataFrame) -> DataFrame:
+        return conform(df, self.schema).hint("rebalance", self.partition_by)
+
     def read(self) -> DataFrame:
         if not exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
@@ -105,12 +114,12 @@ class AppendTable:
 
     def append(self, df: DataFrame) -> None:
         """Append rows, matching columns by name."""
-        conform(df, self.schema).write.mode("append").partitionBy(self.partition_by).parquet(self.path)
+        self._rows(df).write.mode("append").partitionBy(self.partition_by).parquet(self.path)
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table (only for tables rebuilt from another table)."""
         (
-            conform(df, self.schema)
+            self._rows(df)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(self.partition_by)
@@ -120,7 +129,7 @@ class AppendTable:
     def replace_partitions(self, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``; others stay as stored."""
         (
-            conform(df, self.schema)
+            self._rows(df)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition_by)
@@ -167,7 +176,7 @@ class BucketedTable:
 
     def _with_bucket(self, df: DataFrame) -> DataFrame:
         rows = conform(df, self.schema)
-        return rows.withColumn("bucket", self.bucket_of(rows[self.key]))
+        return rows.withColumn("bucket", self.bucket_of(rows[self.key])).hint("rebalance", "bucket")
 
     def create_if_absent(self) -> None:
         if not exists(self.spark, self.path):
