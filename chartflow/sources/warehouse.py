@@ -37,9 +37,12 @@ DAILY_TOTALS = T.StructType(
 class Warehouse:
     """Landing, bronze, silver and gold zones (plus quarantine) under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, detail_buckets: int = 16):
+        """``detail_buckets``: hash buckets of the landing details; raise it with the
+        number of titles so that one bucket stays a few hundred megabytes."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.detail_buckets = detail_buckets
 
     def _p(self, zone: str, table: str) -> str:
         return f"{self.root}/{zone}/{table}"
@@ -51,7 +54,9 @@ class Warehouse:
 
     @property
     def landing_details(self) -> BucketedTable:
-        return BucketedTable(self.spark, self._p("landing", "movies_detail"), schemas.RAW_DETAILS, "id")
+        return BucketedTable(
+            self.spark, self._p("landing", "movies_detail"), schemas.RAW_DETAILS, "id", self.detail_buckets
+        )
 
     # bronze
     @property
