@@ -107,3 +107,21 @@ def test_assembly_equals_fused_report_on_tables(spark, data_root):
     fused = rows_set(report.weekly_report(facts, details))
     assert len(fused) > 0
     assert rows_set(report.report_projection(report.report_assembly(facts, details), 1)) == fused
+
+
+def test_dominant_title(spark):
+    import datetime as dt
+
+    # Made-up chart: one title on every day for 400 days, a few others now and then.
+    start = dt.date(2022, 1, 1)
+    rows = [("HOT", 1 + (k % 5), float(1000 + k), 0.0, float(k % 7), start + dt.timedelta(days=k)) for k in range(400)]
+    rows += [(f"T{k}", 2 + k % 3, float(k), 0.0, 0.0, start + dt.timedelta(days=k)) for k in range(380, 400, 2)]
+    facts = facts_df(spark, rows)
+    details = details_df(spark, [silver_detail("HOT")] + [silver_detail(f"T{k}") for k in range(380, 400, 4)])
+    fused = rows_set(report.weekly_report(facts.repartition(7), details))
+    joined = rows_set(report.report_projection(report.report_assembly(facts, details), 1))
+    assert fused == joined
+    hot = [r for r in fused if r[0] == "HOT"][0]
+    assert hot[5] == float(sum(1000 + k for k in range(392, 400)))
+    history = rows_set(report.weekly_history(facts.repartition(3), details))
+    assert len([r for r in history if r[0] == "HOT"]) == len({(k // 7) for k in range(400)})
