@@ -25,10 +25,12 @@ def _report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing facts of ``data_dir``, cleaned."""
     return cleaning.clean_revenue(_facts(spark, data_dir))
 
 
 def silver_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing details of ``data_dir``, cleaned."""
     return cleaning.clean_details(_details(spark, data_dir))
 
 
@@ -85,22 +87,27 @@ def answer_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed landing facts without rows holding NULL or NaN."""
     return cleaning.drop_null_rows(cleaning.type_facts(_facts(spark, data_dir)))
 
 
 def drop_sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed landing details with at most two missing values."""
     return cleaning.drop_sparse_rows(cleaning.type_details(_details(spark, data_dir)))
 
 
 def drop_rows_containing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed landing details without rows containing the polluting phrase or a NULL."""
     return cleaning.drop_rows_containing(cleaning.type_details(_details(spark, data_dir)))
 
 
 def clean_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver facts from the landing facts."""
     return silver_facts(spark, data_dir)
 
 
 def clean_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver details from the landing details."""
     return silver_details(spark, data_dir)
 
 
@@ -108,38 +115,47 @@ def clean_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_dimension_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned facts with their title details attached."""
     return report.fact_dimension_join(silver_facts(spark, data_dir), silver_details(spark, data_dir))
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oldest and newest date of cleaned facts that have details."""
     return report.date_bounds(silver_facts(spark, data_dir), silver_details(spark, data_dir))
 
 
 def trailing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned facts with details in the eight days ending at the newest date."""
     return report.trailing_days(silver_facts(spark, data_dir), silver_details(spark, data_dir))
 
 
 def revenue_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's revenue over the trailing eight days."""
     return report.revenue_by_title(silver_facts(spark, data_dir), silver_details(spark, data_dir))
 
 
 def last_date_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's last chart date."""
     return report.last_date_by_title(silver_facts(spark, data_dir))
 
 
 def window_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's rank window: last date and window start."""
     return report.window_start(silver_facts(spark, data_dir), silver_details(spark, data_dir))
 
 
 def end_row_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's fact row on its last date."""
     return report.end_row_lookup(silver_facts(spark, data_dir))
 
 
 def start_row_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's fact row exactly on its window start."""
     return report.start_row_lookup(silver_facts(spark, data_dir), silver_details(spark, data_dir))
 
 
 def rank_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start rank minus end rank of every title with both rows."""
     return report.rank_change(silver_facts(spark, data_dir), silver_details(spark, data_dir))
 
 
@@ -167,6 +183,7 @@ def report_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's first and last date, days charted, best rank and total revenue."""
     return validation.title_run_summary(silver_facts(spark, data_dir))
 
 
@@ -179,18 +196,22 @@ def title_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_week_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored report's next week number and its newest date."""
     return validation.next_week_number(_report(spark, data_dir))
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest chart date in the landing facts."""
     return validation.high_water_mark(_facts(spark, data_dir))
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of the landing facts, noting an empty table."""
     return validation.row_count(_facts(spark, data_dir), "movie_revenue")
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten landing facts in key order."""
     return validation.preview(_facts(spark, data_dir), schemas.FACT_KEY)
 
 
@@ -200,6 +221,7 @@ def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing details read with their declared schema."""
     return _details(spark, data_dir)
 
 
@@ -223,10 +245,12 @@ def period_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods a user can choose: ALL, then every stored week."""
     return serving.distinct_weeks(_report(spark, data_dir))
 
 
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four charted measures of every report row, in long form."""
     return serving.metric_series(_report(spark, data_dir), serving.ALL)
 
 
@@ -246,10 +270,12 @@ def top_one_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading title by each report measure over every week."""
     return serving.headline_metrics(_report(spark, data_dir), serving.ALL, "highest")
 
 
 def ranking_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display labels of the ten highest title-weeks by weekly revenue."""
     top = serving.top_n(_report(spark, data_dir), serving.ALL, "weekly_gross_revenue", "highest", 10)
     return serving.ranking_labels(top, "weekly_gross_revenue")
 

@@ -55,47 +55,58 @@ def chart_date_span(pages: DataFrame) -> tuple[dt.date | None, dt.date | None]:
 
 
 def latest_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest successful fetch of every URL, with its number of attempts."""
     return X.latest_page_fetch(_pages(spark, data_dir))
 
 
 def url_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifth '/'-separated piece of every distinct fetched URL."""
     urls = _pages(spark, data_dir).select("url").where(F.col("url").isNotNull()).distinct()
     return urls.select("url", url_segment_of("url").alias("segment"))
 
 
 def extract_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loadable rows of the latest chart pages."""
     return X.extract_chart_rows(_pages(spark, data_dir))
 
 
 def drop_currency_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money cells of the loadable chart rows without their first character."""
     return X.extract_chart_rows(_pages(spark, data_dir)).select("url", "row_no", "revenue")
 
 
 def extract_title_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title id of every latest release page."""
     return X.extract_title_id(_pages(spark, data_dir))
 
 
 def extract_title_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title and six answers of every latest FAQ page."""
     return X.extract_title_details(_pages(spark, data_dir))
 
 
 def resolve_chart_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows with the title id of their release page."""
     return X.resolve_chart_ids(_pages(spark, data_dir))
 
 
 def details_for_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One detail row per resolved chart row, dated by the chart."""
     return X.details_for_chart(_pages(spark, data_dir))
 
 
 def chart_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows that cannot be loaded, with the first reason that applies."""
     return X.chart_rejects(_pages(spark, data_dir))
 
 
 def chart_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chart date: pages, rows, loadable rows and rejects by reason."""
     return X.chart_load_health(_pages(spark, data_dir))
 
 
 def chart_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows whose revenue changed between a page's first and latest fetch."""
     return X.chart_revisions(_pages(spark, data_dir))
 
 
@@ -115,6 +126,7 @@ def page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Needed URLs without a successful fetch, with attempts and last status."""
     pages, facts = _pages(spark, data_dir), load(spark, data_dir, "movie_revenue")
     start, end = _request_span(pages, facts)
     return X.crawl_coverage(X.page_requests(pages, facts, start, end), pages)
@@ -124,14 +136,17 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_record_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered revenue record as a typed row."""
     return B.parse_record_batches(_batches(spark, data_dir))
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered fact keys already stored or carried more than once."""
     return B.key_conflicts(B.revenue_records(_batches(spark, data_dir)), load(spark, data_dir, "movie_revenue"))
 
 
 def late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches that arrived more than one day after their chart date."""
     return B.late_batches(_batches(spark, data_dir), 1)
 
 
@@ -151,17 +166,20 @@ def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_record_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered batch landed into copies of the landing tables in one run."""
     wh = _seeded(spark, data_dir, "load_record_batches")
     landing.load_batches(wh, _batches(spark, data_dir))
     return wh.landing_facts.read()
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered batch landed by a restartable stream into copies of the landing tables."""
     wh = _seeded(spark, data_dir, "stream_ingest")
     return ingest.stream_ingest(spark, data_dir, wh, f"{wh.root}/_checkpoints/stream_ingest", glob="chart_batches.parquet")
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chart date, titles and revenue landed from the batch stream."""
     wh = _warehouse(spark, "stream_daily_totals")
     return ingest.stream_daily_totals(
         spark, data_dir, wh, f"{wh.root}/_checkpoints/stream_daily_totals", glob="chart_batches.parquet"
@@ -195,10 +213,12 @@ def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing facts read with their declared schema."""
     return file_landing_scan(spark, table_path(data_dir, "movie_revenue"))
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze facts after a first ingest of the landing tables."""
     wh = _warehouse(spark, "bronze_ingest")
     pipeline.bronze_ingest(wh, load(spark, data_dir, "movie_revenue"), load(spark, data_dir, "movies_detail"))
     return wh.bronze_facts.read()
@@ -226,12 +246,14 @@ def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report rows appended by a whole landing-to-gold run."""
     wh = _seeded(spark, data_dir, "landing_to_gold", report=True)
     rows, _ = pipeline.landing_to_gold(wh)
     return rows
 
 
 def snapshot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver details written twice as new snapshots and read back."""
     wh = _warehouse(spark, "snapshot_overwrite")
     silver = cleaning.clean_details(load(spark, data_dir, "movies_detail"))
     wh.silver_details.write(silver)
