@@ -49,7 +49,8 @@ def slim_html(c: Column | str = "html") -> Column:
     time without changing any extracted field.
     """
     h = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(h, r"(?i)<img\b[^>]*>", "")
+    # A quoted attribute value may hold ">".
+    return F.regexp_replace(h, r"""(?i)<img\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""", "")
 
 
 def successful(pages: DataFrame) -> Column:
@@ -302,18 +303,17 @@ def classify_chart_rows(rows: DataFrame, release_ids: DataFrame, host: str = CHA
     ids = release_ids.select(F.col("url").alias("release_url"), F.lit(True).alias("has_page"), "id")
     joined = rows.join(ids, "release_url", "left")
     loadable = ~F.col("missing_cell") & F.col("id").isNotNull()
-    # Only loadable rows take part in the duplicate test, so a day whose rows
-    # all fail never forms one large (date, NULL) group.
-    resolved = joined.where(loadable)
-    same_id = F.count(F.lit(1)).over(Window.partitionBy("chart_date", "id"))
-    resolved = resolved.withColumn("reason", F.when(same_id > 1, F.lit("duplicate_id")).cast("string"))
-    failed = joined.where(~loadable).withColumn(
+    # Rows that fail anyway stand alone in the duplicate test, so a day whose
+    # rows all fail never forms one large group.
+    alone = F.when(~loadable, F.concat_ws("#", "url", F.col("row_no").cast("string")))
+    same_id = F.count(F.lit(1)).over(Window.partitionBy("chart_date", F.when(loadable, F.col("id")), alone))
+    return joined.withColumn(
         "reason",
         F.when(F.col("missing_cell"), F.lit("missing_cell"))
         .when(F.col("has_page").isNull(), F.lit("no_release_page"))
-        .otherwise(F.lit("no_title_id")),
+        .when(F.col("id").isNull(), F.lit("no_title_id"))
+        .when(same_id > 1, F.lit("duplicate_id")),
     )
-    return resolved.unionByName(failed)
 
 
 def chart_rejects(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
@@ -348,13 +348,6 @@ def details_for_ids(pages: DataFrame, ids: DataFrame, host: str = TITLE_HOST) ->
     )
 
 
-def loadable_chart_rows(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
-    """Resolved chart rows whose id no other row of the same date shares (those are rejects)."""
-    rows = resolve_chart_ids(pages, host)
-    per_key = Window.partitionBy("crawled_date", "id")
-    return rows.withColumn("__n", F.count(F.lit(1)).over(per_key)).where(F.col("__n") == 1).drop("__n")
-
-
 def chart_page_number(url: Column | str) -> Column:
     u = F.col(url) if isinstance(url, str) else url
     return F.regexp_extract(u, r"[?&]page=([0-9]+)", 1).try_cast("int")

@@ -115,17 +115,18 @@ class _Builder(HTMLParser):
                 del self.open[i:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...>`` as browsers do, as a comment that ends with the next ``>``."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         self.open[-1].children.append(data)
 
 
 def parse(html: str | None) -> Element:
-    """Parse a page into an element tree; malformed markup never raises."""
+    """Parse a page into an element tree; malformed markup is read as browsers read it."""
     builder = _Builder()
     if html:
-        try:
-            builder.feed(html)
-            builder.close()
-        except Exception:  # a broken tail keeps what was parsed before it
-            pass
+        builder.feed(html)
+        builder.close()
     return builder.root
