@@ -24,6 +24,8 @@ row per week and are broadcast.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,17 +87,17 @@ def last_date_by_title(facts: DataFrame) -> DataFrame:
 def window_start(facts: DataFrame, details: DataFrame, days: int = 6) -> DataFrame:
     """Each title's rank window: ``end_date`` and ``start_date = max(end_date - days, lo)``."""
     lo, _ = _bounds_scalars(_with_details(facts, details))
-    ends = last_date_by_title(facts).select("id", F.col("last_date").alias("end_date"))
-    return ends.select("id", "end_date", F.greatest(F.date_sub("end_date", days), lo).alias("start_date")).where(
-        F.col("start_date").isNotNull()
-    )
+    ends = last_date_by_title(facts).select("id", F.col("last_date").alias("end_date"), lo.alias("lo"))
+    # Without a fact that has details there is no window; greatest() would skip the NULL.
+    ends = ends.where("lo IS NOT NULL AND end_date IS NOT NULL")
+    return ends.select("id", "end_date", F.greatest(F.date_sub("end_date", days), "lo").alias("start_date"))
 
 
 def end_row_lookup(facts: DataFrame) -> DataFrame:
     """Each title's fact row on its last date."""
-    cols = facts.columns
-    last = F.max_by(F.struct(*cols), F.col(D)).alias("row")
-    return facts.groupBy("id").agg(last).select("row.*")
+    # One aggregate per column keeps the buffers fixed-width: a hash aggregate, no sort.
+    last = [F.max(D).alias(D), *(F.max_by(c, D).alias(c) for c in facts.columns if c not in ("id", D))]
+    return facts.groupBy("id").agg(*last).select(*facts.columns)
 
 
 def start_row_lookup(facts: DataFrame, details: DataFrame, days: int = 6) -> DataFrame:
@@ -167,8 +169,10 @@ def _report_rows(
 ) -> DataFrame:
     """Report rows for facts carrying a ``week`` column, each week a separate increment.
 
-    ``single`` marks one increment (one week value): its bounds are one row
-    and are attached as a scalar subquery rather than joined.
+    ``single`` marks one increment (one week value): its bounds are found
+    first and become literals. A reported title ends at most ``revenue_days``
+    before ``hi`` and starts at most ``rank_days`` earlier, so older facts are
+    never read again.
 
     Steps, each safe when one title holds a large share of the rows:
 
@@ -190,8 +194,10 @@ def _report_rows(
         .agg(F.min("first").alias("lo"), F.max("last").alias("hi"))
     )
     if single:
-        merged = bounds.select(F.struct("lo", "hi").alias("b")).scalar()
-        rows = rows.withColumns({"lo": merged.getField("lo"), "hi": merged.getField("hi")})
+        lo, hi = bounds.agg(F.min("lo"), F.max("hi")).first()
+        if hi is not None:
+            rows = rows.where(F.col(D) >= F.lit(hi - dt.timedelta(days=revenue_days + rank_days)))
+        rows = rows.withColumns({"lo": F.lit(lo).cast("date"), "hi": F.lit(hi).cast("date")})
     else:
         # One row per week: bounded by the date span, never by the rows.
         rows = rows.join(F.broadcast(bounds), "week", "inner")

@@ -122,37 +122,20 @@ def headline_metrics(report: DataFrame, period: int | str = ALL, direction: str
     no row.
     """
     rows = period_filter(report, period)
-    candidates = []
+    if direction not in ("highest", "lowest"):
+        raise ValueError(f"direction must be 'highest' or 'lowest', not {direction!r}")
+    # The leader has the least (signed value, week, id): one min over structs
+    # per metric, all in one ungrouped aggregate.
+    leaders = []
     for m in METRICS:
-        v = _value(m)
+        v = _value(m).cast("double")
         if m == "rating":
             v = F.when(v.between(0.0, 10.0), v)
-        candidates.append(F.struct(F.lit(m).alias("metric"), v.alias("value")))
-    long = rows.select("id", "title", "week", F.explode(F.array(*candidates)).alias("m")).select(
-        "id", "title", "week", "m.metric", "m.value"
-    )
-    long = long.where(F.col("value").isNotNull())
-    if direction not in ("highest", "lowest"):
-        raise ValueError(f"direction must be 'highest' or 'lowest', not {direction!r}")
-    sign = -1.0 if direction == "highest" else 1.0
-    # The leader is the least (signed value, week, id); struct comparison
-    # orders field by field, so one min per metric finds it. Only four
-    # groups exist and each task pre-reduces its rows before the shuffle.
-    ordered = F.struct(
-        (F.col("value") * F.lit(sign)).alias("k"),
-        F.col("week").alias("week"),
-        F.col("id").alias("id"),
-        F.col("title").alias("title"),
-        F.col("value").alias("value"),
-    )
-    best = long.groupBy("metric").agg(F.min(ordered).alias("r"))
-    return best.select(
-        "metric",
-        "r.id",
-        "r.title",
-        F.col("r.week").cast("int").alias("week"),
-        F.col("r.value").cast("double").alias("value"),
-    )
+        key = -v if direction == "highest" else v
+        row = F.struct(key.alias("k"), F.col("week").cast("int").alias("week"), "id", "title", v.alias("value"))
+        leaders.append(F.min(F.when(v.isNotNull(), row)).alias(m))
+    best = rows.agg(*leaders).select(F.explode(F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).alias("r")) for m in METRICS))).alias("m"))
+    return best.where("m.r IS NOT NULL").select("m.metric", "m.r.id", "m.r.title", "m.r.week", "m.r.value")
 
 
 def ranking_labels(top: DataFrame, column: str = "weekly_gross_revenue", headline: bool = False) -> DataFrame:
@@ -200,7 +183,3 @@ def search_exact(details: DataFrame, column: str = "id", text: str = "") -> Data
     dtype = details.schema[column].dataType
     probe = F.lit(text).try_cast(dtype)
     return details.where(F.col(column) == probe)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

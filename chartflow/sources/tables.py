@@ -48,11 +48,3 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def zone_scan(spark: SparkSession, data_dir: str, name: str = "movies_detail") -> DataFrame:
     """Read a named zone table with the schema declared for it."""
     return load(spark, data_dir, name)
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def lit_date(value) -> F.Column:
-    return F.lit(value).cast("date")
