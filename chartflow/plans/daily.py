@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartflow.operators import extraction as X
-from chartflow.plans.landing import dimension_upsert, keyed_insert
+from chartflow.plans.landing import dimension_upsert, keyed_insert, quarantine
 from chartflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,15 +27,8 @@ def _load_chart_pages(wh: Warehouse, pages: DataFrame, charts: DataFrame, chart_
     release_ids = X.linked_release_ids(rows, pages, chart_host)
     classified = X.classify_chart_rows(rows, release_ids, chart_host).checkpoint(eager=True)
     rejects = classified.where(F.col("reason").isNotNull())
-    if not rejects.isEmpty():
-        wh.quarantine.append(
-            rejects.select(
-                F.lit("crawl_pages").alias("source"),
-                F.concat_ws("#", "url", F.col("row_no").cast("string")).alias("item"),
-                "reason",
-                F.col("chart_date").alias("load_date"),
-            )
-        )
+    source, item = F.lit("crawl_pages").alias("source"), F.concat_ws("#", "url", F.col("row_no").cast("string")).alias("item")
+    quarantine(wh, rejects.select(source, item, "reason", F.col("chart_date").alias("load_date")))
     facts = X.loadable_facts(classified)
     new = keyed_insert(wh.landing_facts, facts, mode="skip", order=[])
     return new
@@ -99,6 +92,6 @@ def backfill(
     )
     new = _load_chart_pages(wh, pages, charts, chart_host, title_host)
     _upsert_new_titles(wh, pages, new, title_host)
-    facts = wh.landing_facts.read()
+    facts = wh.landing_facts.read().where(F.col("crawled_date").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
     added = facts.join(F.broadcast(todo.withColumnRenamed("d", "crawled_date")), "crawled_date", "left_semi")
     return added.select(*facts.columns)

@@ -22,6 +22,7 @@ import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartflow.sources.tables import conform
@@ -95,17 +96,19 @@ class AppendTable:
     files nor one oversized task appear.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: str, base: DataFrame | None = None):
+        """``base``: rows stored elsewhere that belong to the table; they are read with it and never written."""
         self.spark, self.path, self.schema, self.partition_by = spark, path.rstrip("/"), schema, partition_by
+        self.base = None if base is None else conform(base, schema)
 
     def _rows(self, df: DataFrame) -> DataFrame:
         return conform(df, self.schema).hint("rebalance", self.partition_by)
 
     def read(self) -> DataFrame:
         if not exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(self.path)
-        return df.select(*[f.name for f in self.schema.fields])
+            return self.spark.createDataFrame([], self.schema) if self.base is None else self.base
+        df = self.spark.read.schema(self.schema).parquet(self.path).select(*[f.name for f in self.schema.fields])
+        return df if self.base is None else self.base.unionByName(df)
 
     def create_if_absent(self) -> None:
         if not exists(self.spark, self.path):
@@ -116,16 +119,6 @@ class AppendTable:
         """Append rows, matching columns by name."""
         self._rows(df).write.mode("append").partitionBy(self.partition_by).parquet(self.path)
 
-    def overwrite(self, df: DataFrame) -> None:
-        """Replace the whole table (only for tables rebuilt from another table)."""
-        (
-            self._rows(df)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(self.partition_by)
-            .parquet(self.path)
-        )
-
     def replace_partitions(self, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``; others stay as stored."""
         (
@@ -137,6 +130,34 @@ class AppendTable:
         )
 
 
+class RebuiltTable(AppendTable):
+    """An append table that can also be rebuilt as a whole, in a version folder of its own.
+
+    Appends and replaced partitions go to the current version. A rebuild
+    becomes current when its commit completes; if it fails, or while it runs,
+    readers see the version before.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: str):
+        self.root = path.rstrip("/")
+        super().__init__(spark, self.root, schema, partition_by)
+
+    @property
+    def path(self) -> str:
+        done = [v for v, ok in _versions(self.spark, self.root) if ok]
+        return f"{self.root}/v={done[-1] if done else 1}"
+
+    @path.setter
+    def path(self, value: str) -> None:
+        self.root = value
+
+    def overwrite(self, df: DataFrame) -> None:
+        """Replace the whole table; ``df`` may read the table itself."""
+        known = _versions(self.spark, self.root)
+        target = f"{self.root}/v={known[-1][0] + 1 if known else 1}"
+        self._rows(df).write.mode("errorifexists").partitionBy(self.partition_by).parquet(target)
+
+
 class BucketedTable:
     """A keyed table stored in hash buckets of its key, partitioned by bucket.
 
@@ -147,15 +168,21 @@ class BucketedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int = 64):
-        self.spark, self.path, self.schema, self.key, self.buckets = spark, path.rstrip("/"), schema, key, buckets
+        self.spark, self.path, self.schema, self.key, self.wanted = spark, path.rstrip("/"), schema, key, buckets
 
-    def bucket_of(self, key_col):
-        from pyspark.sql import functions as F
+    @property
+    def buckets(self) -> int:
+        """Of the stored table, or else the wanted number."""
+        fs, p, _ = _fs(self.spark, self.path)
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return next((int(n.removeprefix("buckets=")) for n in names if n.startswith("buckets=")), self.wanted)
 
-        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
+    def bucket_of(self, key_col, buckets: int | None = None):
+        return F.pmod(F.xxhash64(key_col), F.lit(buckets or self.buckets)).cast("int")
 
     def _stored_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField("bucket", T.IntegerType())])
+        parts = [T.StructField(name, T.IntegerType()) for name in ("buckets", "bucket")]
+        return T.StructType(self.schema.fields + parts)
 
     def read(self) -> DataFrame:
         if not exists(self.spark, self.path):
@@ -165,8 +192,6 @@ class BucketedTable:
 
     def read_buckets(self, buckets: DataFrame) -> DataFrame:
         """Rows of the given buckets (a one-column frame of bucket numbers, at most ``buckets`` rows)."""
-        from pyspark.sql import functions as F
-
         if not exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
@@ -174,25 +199,27 @@ class BucketedTable:
         df = df.join(F.broadcast(buckets), "bucket", "left_semi")
         return df.select(*[f.name for f in self.schema.fields])
 
-    def _with_bucket(self, df: DataFrame) -> DataFrame:
+    def _with_bucket(self, df: DataFrame, buckets: int) -> DataFrame:
         rows = conform(df, self.schema)
-        return rows.withColumn("bucket", self.bucket_of(rows[self.key])).hint("rebalance", "bucket")
+        rows = rows.withColumns({"buckets": F.lit(buckets), "bucket": self.bucket_of(rows[self.key], buckets)})
+        return rows.hint("rebalance", "bucket")
 
     def create_if_absent(self) -> None:
         if not exists(self.spark, self.path):
             self.write(self.spark.createDataFrame([], self.schema))
 
     def write(self, df: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table, in the wanted number of buckets."""
         (
-            self._with_bucket(df)
+            self._with_bucket(df, self.wanted)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
-            .partitionBy("bucket")
+            .partitionBy("buckets", "bucket")
             .parquet(self.path)
         )
 
     def replace_buckets(self, df: DataFrame) -> None:
         """Replace exactly the buckets present in ``df`` (rows already merged with their bucket's stored rows)."""
-        rows = self._with_bucket(df).checkpoint(eager=True)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path)
+        rows = self._with_bucket(df, self.buckets).checkpoint(eager=True)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("buckets", "bucket").parquet(self.path)

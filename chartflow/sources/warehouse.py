@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from chartflow import schemas
-from chartflow.sources.store import AppendTable, BucketedTable, SnapshotTable
+from chartflow.sources.store import AppendTable, BucketedTable, RebuiltTable, SnapshotTable
 
 QUARANTINE = T.StructType(
     [
@@ -37,9 +37,13 @@ DAILY_TOTALS = T.StructType(
 class Warehouse:
     """Landing, bronze, silver and gold zones (plus quarantine) under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, detail_buckets: int = 16):
-        """``detail_buckets``: hash buckets of the landing details; raise it with the
-        number of titles so that one bucket stays a few hundred megabytes."""
+    def __init__(self, spark: SparkSession, root: str, detail_buckets: int = 16, stored_facts: DataFrame | None = None):
+        """``detail_buckets``: hash buckets of the landing details, when these are next
+        written whole; choose it so that one bucket stays a few hundred megabytes.
+
+        ``stored_facts``: landing facts kept elsewhere. They count as landed and are
+        read in place; only new facts are written under ``root``."""
+        self.stored_facts = stored_facts
         self.spark = spark
         self.root = root.rstrip("/")
         self.detail_buckets = detail_buckets
@@ -50,7 +54,7 @@ class Warehouse:
     # landing
     @property
     def landing_facts(self) -> AppendTable:
-        return AppendTable(self.spark, self._p("landing", "movie_revenue"), schemas.RAW_FACTS, "crawled_date")
+        return AppendTable(self.spark, self._p("landing", "movie_revenue"), schemas.RAW_FACTS, "crawled_date", self.stored_facts)
 
     @property
     def landing_details(self) -> BucketedTable:
@@ -69,8 +73,8 @@ class Warehouse:
 
     # silver
     @property
-    def silver_facts(self) -> AppendTable:
-        return AppendTable(self.spark, self._p("silver", "movie_revenue"), schemas.SILVER_FACTS, "crawled_date")
+    def silver_facts(self) -> RebuiltTable:
+        return RebuiltTable(self.spark, self._p("silver", "movie_revenue"), schemas.SILVER_FACTS, "crawled_date")
 
     @property
     def silver_details(self) -> SnapshotTable:
