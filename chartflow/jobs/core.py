@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from chartflow import schemas
 from chartflow.functions import text
 from chartflow.operators import cleaning, report, serving, validation
+from chartflow.session import new_work_dir
 from chartflow.sources import zones
 from chartflow.sources.tables import load
+from chartflow.sources.warehouse import Warehouse
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +104,17 @@ def drop_rows_containing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver facts from the landing facts."""
-    return silver_facts(spark, data_dir)
+    """Silver facts from the landing facts, written as the silver table and read back."""
+    table = Warehouse(spark, new_work_dir(spark, "clean_revenue")).silver_facts
+    table.overwrite(silver_facts(spark, data_dir))
+    return table.read()
 
 
 def clean_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver details from the landing details."""
-    return silver_details(spark, data_dir)
+    """Silver details from the landing details, written as the silver table and read back."""
+    table = Warehouse(spark, new_work_dir(spark, "clean_details")).silver_details
+    table.write(silver_details(spark, data_dir))
+    return table.read()
 
 
 # --- report pieces --------------------------------------------------------

@@ -1,8 +1,8 @@
 """Queries over stored pages and batches, and the jobs that write zone tables.
 
 Jobs that write work in a fresh warehouse folder under the session's shared
-checkpoint root; they first copy the stored tables they extend into its
-landing or gold zone, so the given tables are never modified.
+checkpoint root. They read the given landing facts in place and copy the
+smaller tables they extend, so the given tables are never modified.
 """
 
 from __future__ import annotations
@@ -37,8 +37,9 @@ def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 
 def _seeded(spark: SparkSession, data_dir: str, purpose: str, report: bool = False) -> Warehouse:
-    wh = _warehouse(spark, purpose)
-    wh.seed_landing(load(spark, data_dir, "movie_revenue"), load(spark, data_dir, "movies_detail"))
+    """A new warehouse over the given landing facts, which are read in place, and a copy of the details."""
+    wh = Warehouse(spark, new_work_dir(spark, purpose), stored_facts=load(spark, data_dir, "movie_revenue"))
+    wh.landing_details.write(load(spark, data_dir, "movies_detail"))
     if report:
         wh.seed_report(load(spark, data_dir, "weekly_movie_report"))
     return wh
@@ -172,18 +173,22 @@ def load_record_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.landing_facts.read()
 
 
+def _delivered(data_dir: str) -> str:
+    """The stored batches as a path pattern, which a stream can read whether the table is one file or a folder."""
+    path = table_path(data_dir, "chart_batches")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered batch landed by a restartable stream into copies of the landing tables."""
     wh = _seeded(spark, data_dir, "stream_ingest")
-    return ingest.stream_ingest(spark, data_dir, wh, f"{wh.root}/_checkpoints/stream_ingest", glob="chart_batches.parquet")
+    return ingest.stream_ingest(spark, _delivered(data_dir), wh, f"{wh.root}/_checkpoints/stream_ingest")
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per chart date, titles and revenue landed from the batch stream."""
     wh = _warehouse(spark, "stream_daily_totals")
-    return ingest.stream_daily_totals(
-        spark, data_dir, wh, f"{wh.root}/_checkpoints/stream_daily_totals", glob="chart_batches.parquet"
-    )
+    return ingest.stream_daily_totals(spark, _delivered(data_dir), wh, f"{wh.root}/_checkpoints/stream_daily_totals")
 
 
 # --- daily loads ----------------------------------------------------------
