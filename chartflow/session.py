@@ -41,13 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach; the
-    jobs keep their checkpoints and work tables there. Only when it is unset
-    (a local or test session) does this set a checkpoint folder of its own,
-    in a new temporary folder of the local machine.
+    jobs keep their checkpoints and work tables there. When it is unset, a
+    local session gets a new temporary folder; on a cluster that folder would
+    be another one on every machine, so this raises.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="chartflow-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         sc.setCheckpointDir(root)
