@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +92,12 @@ def matrix_blocks(docs: DataFrame, bits: int) -> DataFrame:
                 out[name].append(v)
         return out
 
-    hashes = WordHashes()
+    hashes, done = WordHashes(), []
+
+    def number() -> int:
+        """A number for the next block, the same if its task runs again."""
+        done.append(0)
+        return (TaskContext.get().partitionId() << 32) + len(done)
 
     def split(batch) -> Iterator[dict]:
         ids, sets, total = [], [], 0
@@ -100,19 +106,14 @@ def matrix_blocks(docs: DataFrame, bits: int) -> DataFrame:
             sets.append(shingles(text.as_py(), hashes))
             total += len(sets[-1])
             if total > BLOCK_SHINGLES:
-                yield block(number_of(ids, sets), ids, sets)
+                yield block(number(), ids, sets)
                 ids, sets, total = [], [], 0
         if ids:
-            yield block(number_of(ids, sets), ids, sets)
+            yield block(number(), ids, sets)
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), split, PART)
 
 
-def number_of(ids: list, sets: list[np.ndarray]) -> int:
-    """A number for a block from its content, the same if its task runs again."""
-    return xxhash.xxh3_64_intdigest(repr(ids).encode() + b"".join(s[:1].tobytes() for s in sets)) >> 1
-
-
 def shared_columns(table: pa.Table) -> pa.Table:
     """Of one range of shingles: for each block those that several documents have, in order of how many."""
     rows, out = table.to_pylist(), {name: [] for name in PART}
