@@ -18,7 +18,7 @@ from itertools import repeat
 import numpy as np
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartflow.llm.common import map_batches, stored
@@ -158,7 +158,7 @@ def learn_spelling(code: np.ndarray, count: np.ndarray, sweeps: int = 16, burn_i
     return Spelling(row.astype(np.int32), np.log10(np.concatenate([mean2, mean1.astype(np.float32)])))
 
 
-def score_documents(docs: DataFrame, training: Column, most_frequent: int = 300_000) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, most_frequent: int = 100_000) -> DataFrame:
     """Log10 probabilities of every text of ``docs`` (doc_id, text), learned from the rows where ``training`` holds.
 
     A text's tokens are its words and one end; NULL is an empty text. Columns:
@@ -207,7 +207,11 @@ def score_documents(docs: DataFrame, training: Column, most_frequent: int = 300_
         seen = (np.maximum(count - d * tables, 0) + new * 10.0**spell / spellings) / (tokens + STRENGTH)
         return base, np.where(count > 0, np.log10(np.maximum(seen, 1e-300)), unknown)
 
-    frequent = lexicon.where(known).orderBy(F.desc("count"), "word").limit(most_frequent).drop("key").toPandas()
+    # The least count that no more than so many words reach; far fewer counts differ than words.
+    above = F.sum("words").over(Window.orderBy(F.desc("count")))
+    reached = lexicon.where(known).groupBy("count").agg(F.count("*").alias("words")).withColumn("above", above)
+    least = reached.where(F.col("above") <= most_frequent).agg(F.min("count")).first()[0]
+    frequent = lexicon.where(F.col("count") >= F.lit(least)).drop("key").toPandas()
     values = np.stack(scores(*(frequent[c].to_numpy(float) for c in ("count", "tables", "spell"))))
     end = [float(x[0]) for x in scores(np.array([ends]), end_tables, end_spell)]
     chosen = spark.sparkContext.broadcast(({bytes(w): i for i, w in enumerate(frequent["word"])}, values))
