@@ -54,14 +54,16 @@ def branches(messages: DataFrame, best: int = 1) -> DataFrame:
     while reach <= limit and links.where("up IS NOT NULL").limit(1).count():
         above = links.select(F.col("conv_id").alias("c"), F.col("node").alias("n"), F.col("up").alias("up2"), F.col("steps").alias("more"), F.col("score").alias("sum"))
         same = F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("up") == F.col("n"))
-        links = links.join(above, same, "left").select(
-            "conv_id", "node", F.col("up2").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), (F.col("score") + F.coalesce("sum", F.lit(0.0))).alias("score")
-        ).checkpoint()
+        # Paths that have reached their first message are left as they are.
+        further = links.join(above, same).select(
+            "conv_id", "node", F.col("up2").alias("up"), (F.col("steps") + F.col("more")).alias("steps"), (F.col("score") + F.col("sum")).alias("score")
+        )
+        links = links.where("up IS NULL").union(further).checkpoint()
         reach *= 2
         hops.append(links)
 
     # Now each link holds the length and the score of its node's whole path.
-    parents = messages.select(F.col("conv_id").alias("c"), F.col("parent").alias("p")).where("p IS NOT NULL AND p IS NOT NULL").distinct()
+    parents = messages.select(F.col("conv_id").alias("c"), F.col("parent").alias("p")).where("p IS NOT NULL").distinct()
     leaves = links.where("up IS NULL").join(parents, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("node") == F.col("p")), "left_anti")
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc(F.col("score") / F.col("steps")), "node"))
     chosen = leaves.withColumn("branch", rank).where(F.col("branch") <= best)
