@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chartflow.session import new_work_dir, ship_package
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 ARROW = {
     "long": pa.int64(),
     "int": pa.int32(),
@@ -24,6 +25,18 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks over long texts.
+
+    They get the package, and a thousand rows at a time unless the session has
+    a batch size of its own: texts are large, and so several copies of a batch
+    stay small.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_ROWS, None) is None:
+        spark.conf.set(BATCH_ROWS, "1000")
+
+
 def fold(key: str, folds: int) -> Column:
     """The fold of a row, from its key's text; rows without a key are in no fold (-1)."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(-1))
@@ -49,7 +62,7 @@ def by_batch(function: Callable[[pa.RecordBatch], Iterator[dict]], columns: dict
 
 
 def map_batches(df: DataFrame, function, columns: dict[str, str]) -> DataFrame:
-    ship_package(df.sparkSession)
+    prepare(df.sparkSession)
     return df.mapInArrow(by_batch(function, columns), ddl(columns))
 
 

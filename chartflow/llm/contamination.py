@@ -15,8 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartflow.llm.common import map_batches, stored
-from chartflow.session import ship_package
+from chartflow.llm.common import map_batches, prepare, stored
 
 # Digits, letters in lower case and all bytes beyond ASCII make words; every other byte parts them.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isdigit() or chr(b).islower() else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
@@ -116,7 +115,7 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, width: int = 13, max_w
     one pass over the documents for each; no window is left out.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     windows = stored(benchmark_windows(benchmark, width), "benchmark-windows")
     parts = max(1, -(-windows.count() // max_windows))
     none = F.from_json(F.lit('{"item_ids": [], "word_start": [], "word_end": []}'), HIT)

@@ -33,7 +33,7 @@ SETS = {"doc_id": "long", "n_shingles": "long", "high": "long", "low": "long", "
 
 class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value

@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartflow.llm.common import map_batches
-from chartflow.session import ship_package
+from chartflow.llm.common import map_batches, prepare
 
 # ISO 639-1 codes by family; a code not listed is a family of its own.
 FAMILIES = {
@@ -161,6 +160,6 @@ def predict(text: Column, model: LanguageModel) -> Column:
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 500) -> DataFrame:
     """``docs`` (any columns) as a ``row`` struct beside its ``language`` struct."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     model = fit(labelled, per_language)
     return docs.select(F.struct("*").alias("row"), predict(F.col("text"), model).alias("language"))

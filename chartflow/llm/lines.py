@@ -84,4 +84,6 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         own = [np.frombuffer(bytes.fromhex(e or ""), ">i8").astype("<i8").tobytes() for e in earlier]
         return pd.DataFrame([remove_repeats(t, e) for t, e in zip(texts, own, strict=True)], columns=["text", "n_lines", "n_removed"])
 
+    # Not to be worked out again by a filter on the result.
+    clean = clean.asNondeterministic()
     return joined.select("row", clean("row.text", "earlier").alias("clean")).select("row", "clean.*")

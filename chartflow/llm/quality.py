@@ -15,8 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartflow.llm.common import map_batches
-from chartflow.session import ship_package
+from chartflow.llm.common import map_batches, prepare
 
 PASSAGE = 512
 BYTES = 129  # ASCII characters, and one place for all other bytes
@@ -162,6 +161,6 @@ def score(text: Column, model: AttentionModel | None) -> Column:
 
 def score_quality(docs: DataFrame, learn_from: DataFrame, labels: DataFrame, per_label: int = 1500) -> DataFrame:
     """``docs`` (any columns) as a ``row`` struct beside their ``score``."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     model = fit(learn_from.select("doc_id", "text"), labels.select("doc_id", "quality"), per_label)
     return docs.select(F.struct("*").alias("row"), score(F.col("text"), model).alias("score"))

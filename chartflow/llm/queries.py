@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartflow.llm import contamination, credentials, embeddings, jaccard, language, lines, packing, perplexity, quality
-from chartflow.llm.common import fold, table
-from chartflow.session import ship_package
+from chartflow.llm.common import fold, prepare, table
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document: counts of the known forms, and all spans."""
-    ship_package(spark)
+    prepare(spark)
     docs = table(spark, data_dir, "documents")
     found = docs.select("doc_id", credentials.find_secrets(F.col("text")).alias("spans"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
