@@ -36,7 +36,7 @@ def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, new_work_dir(spark, purpose))
 
 
-def _seeded(spark: SparkSession, data_dir: str, purpose: str, report: bool = False) -> Warehouse:
+def seeded_warehouse(spark: SparkSession, data_dir: str, purpose: str, report: bool = False) -> Warehouse:
     """A new warehouse over the given landing facts, which are read in place, and a copy of the details."""
     wh = Warehouse(spark, new_work_dir(spark, purpose), stored_facts=load(spark, data_dir, "movie_revenue"))
     wh.landing_details.write(load(spark, data_dir, "movies_detail"))
@@ -153,7 +153,7 @@ def late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skip-mode insert of every delivered revenue record into a copy of the landing facts."""
-    wh = _seeded(spark, data_dir, "keyed_insert")
+    wh = seeded_warehouse(spark, data_dir, "keyed_insert")
     records = B.revenue_records(_batches(spark, data_dir))
     landing.keyed_insert(wh.landing_facts, records, mode="skip")
     return wh.landing_facts.read()
@@ -161,14 +161,14 @@ def keyed_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert of every delivered detail record into a copy of the landing details."""
-    wh = _seeded(spark, data_dir, "dimension_upsert")
+    wh = seeded_warehouse(spark, data_dir, "dimension_upsert")
     landing.dimension_upsert(wh.landing_details, B.detail_records(_batches(spark, data_dir)))
     return wh.landing_details.read()
 
 
 def load_record_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered batch landed into copies of the landing tables in one run."""
-    wh = _seeded(spark, data_dir, "load_record_batches")
+    wh = seeded_warehouse(spark, data_dir, "load_record_batches")
     landing.load_batches(wh, _batches(spark, data_dir))
     return wh.landing_facts.read()
 
@@ -181,7 +181,7 @@ def _delivered(data_dir: str) -> str:
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered batch landed by a restartable stream into copies of the landing tables."""
-    wh = _seeded(spark, data_dir, "stream_ingest")
+    wh = seeded_warehouse(spark, data_dir, "stream_ingest")
     return ingest.stream_ingest(spark, _delivered(data_dir), wh, f"{wh.root}/_checkpoints/stream_ingest")
 
 
@@ -198,7 +198,7 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest chart date with a successful chart fetch into a copy of the landing tables."""
     pages = _pages(spark, data_dir)
     _, day = chart_date_span(pages)
-    wh = _seeded(spark, data_dir, "daily_load")
+    wh = seeded_warehouse(spark, data_dir, "daily_load")
     if day is None:
         return wh.landing_facts.read().where(F.lit(False))
     return daily.daily_load(wh, pages, day)
@@ -208,7 +208,7 @@ def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every chart date of the crawl that the landing facts lack."""
     pages = _pages(spark, data_dir)
     start, end = chart_date_span(pages)
-    wh = _seeded(spark, data_dir, "backfill")
+    wh = seeded_warehouse(spark, data_dir, "backfill")
     if start is None:
         return wh.landing_facts.read().where(F.lit(False))
     return daily.backfill(wh, pages, start, end)
@@ -252,7 +252,7 @@ def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows appended by a whole landing-to-gold run."""
-    wh = _seeded(spark, data_dir, "landing_to_gold", report=True)
+    wh = seeded_warehouse(spark, data_dir, "landing_to_gold", report=True)
     rows, _ = pipeline.landing_to_gold(wh)
     return rows
 
@@ -302,7 +302,7 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     afterwards (twice) must leave those rows in place. Returns every table
     with its row count.
     """
-    wh = _seeded(spark, data_dir, "create_tables", report=True)
+    wh = seeded_warehouse(spark, data_dir, "create_tables", report=True)
     wh.create_tables()
     wh.create_tables()
     tables = {
