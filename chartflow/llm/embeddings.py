@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartflow.llm.common import map_batches, stored
-from chartflow.llm.graph import connected_components, deal_pairs, spanning_links
+from chartflow.llm.graph import connected_components, deal_pairs
 
 BLOCK = 8  # dimensions
 GRID = 2  # of a block's dimensions lay out its grid
+UNIT = 6000  # vectors compared at a time
 VECTORS = {"vec_id": "long", "label": "int", "high": "long", "low": "long", "vector": "binary"}
 PLACED = {"vec_id": "long", "copies": "long", "label": "int", "vector": "binary", "block": "int", "cell": "long", "corner": "array<long>"}
 
@@ -42,6 +43,11 @@ def radius(size: int, start: int, least: float) -> float:
     return float(np.sqrt((2 - 2 * least) * min(BLOCK, size - start) / size)) + 1e-9
 
 
+def grid_dimensions(size: int, start: int, least: float) -> int:
+    """None where cells would be so wide, against the spread of a unit vector's parts, that most vectors meet anyway."""
+    return GRID if radius(size, start, least) <= 0.5 / np.sqrt(size) else 0
+
+
 def directions(vectors: DataFrame) -> DataFrame:
     """Usable vectors at length 1, as bytes of doubles, with a hash of the original."""
 
@@ -72,7 +78,7 @@ def place(vectors: DataFrame, least: float) -> DataFrame:
             turned = v @ rotation(len(v))
             for block, start in enumerate(block_starts(len(v))):
                 r = radius(len(v), start, least)
-                ends = [(int((x - r / 2) // (2 * r)), int((x + r / 2) // (2 * r))) for x in turned[start : start + GRID]]
+                ends = [(int((x - r / 2) // (2 * r)), int((x + r / 2) // (2 * r))) for x in turned[start : start + grid_dimensions(len(v), start, least)]]
                 for cell in product(*(sorted(set(e)) for e in ends)):
                     number = xxhash.xxh3_64_intdigest(np.array([len(v), *cell], "<i8").tobytes()) >> 1
                     for name, x in zip(PLACED, (vec_id, copies, label, turned.tobytes(), block, number, cell), strict=True):
@@ -83,7 +89,7 @@ def place(vectors: DataFrame, least: float) -> DataFrame:
 
 
 def compared(least: float):
-    """A function that finds a unit's links: each vector's number of partners, and one link to what it reaches.
+    """A function that finds a unit's links: each vector's number of partners, and one vector that it reaches.
 
     A pair may meet in several cells and blocks. It counts in the first block
     that has it within its radius, and there in the cell where the vectors'
@@ -91,43 +97,55 @@ def compared(least: float):
     """
 
     def compare(table: pa.Table) -> pa.Table:
-        out = {"a": [], "b": [], "partners": []}
-        if table.num_rows > 1:
-            ids, copies, sides = (table.column(c).to_numpy() for c in ("vec_id", "copies", "side"))
-            v = np.frombuffer(b"".join(table.column("vector").to_pylist())).reshape(len(ids), -1)
-            block, corner = table.column("block")[0].as_py(), np.array(table.column("corner")[0].as_py())
-            size, starts = v.shape[1], block_starts(v.shape[1])
-            linked = np.zeros((len(ids), len(ids)), bool)
-            step = max(1, 4_000_000 // len(ids))
-            for i in range(0, len(ids), step):
-                own = slice(i, i + step)
-                near = v[own] @ v.T >= least
-                for b in range(block + 1):
-                    part = v[:, starts[b] : starts[b] + BLOCK]
-                    norm = (part * part).sum(axis=1)
-                    within = norm[own, None] + norm - 2 * part[own] @ part.T <= radius(size, starts[b], least) ** 2
-                    near &= within if b == block else ~within
-                r = radius(size, starts[block], least)
-                for k, c in enumerate(corner):
-                    x = v[:, starts[block] + k]
-                    near &= (np.maximum(x[own, None], x) - r / 2) // (2 * r) == c
-                linked[own] = near
-            np.fill_diagonal(linked, False)
-            if sides.any():
-                linked &= sides[:, None] != sides
-            a, b = spanning_links(linked)
-            partners = linked @ copies
-            counted = np.flatnonzero(partners)
-            out = {
-                "a": np.concatenate([ids[a], ids[counted]]),
-                "b": np.concatenate([ids[b], ids[counted]]),
-                "partners": np.concatenate([np.zeros(len(a), np.int64), partners[counted]]),
-            }
-        return pa.table(out, schema=pa.schema([(n, pa.int64()) for n in ("a", "b", "partners")]))
+        ids, copies, sides = (table.column(c).to_numpy() for c in ("vec_id", "copies", "side"))
+        v = np.frombuffer(b"".join(table.column("vector").to_pylist())).reshape(len(ids), -1)
+        block, corner = table.column("block")[0].as_py(), table.column("corner")[0].as_py()
+        starts = block_starts(v.shape[1])
+        radii = np.array([radius(v.shape[1], start, least) for start in starts])
+        part, r = v[:, starts[block] : starts[block] + BLOCK], radii[block]
+        norm = (part * part).sum(axis=1)
+        partners, reached = np.zeros(len(ids), np.int64), np.arange(len(ids))
+
+        left = np.flatnonzero(sides == 0)
+        right = np.flatnonzero(sides) if sides.any() else left
+        step = max(1, 2_000_000 // max(1, len(right)))
+        for own in (left[i : i + step] for i in range(0, len(left), step)):
+            distance = part[own] @ part[right].T
+            distance *= -2
+            distance += norm[own, None]
+            distance += norm[right]
+            i, j = np.nonzero(distance <= r * r)
+            i, j = own[i], right[j]
+            if not sides.any():
+                i, j = i[i < j], j[i < j]
+            for k in range(0, len(i), 100_000):  # vectors that are almost equal make many pairs
+                a, b = i[k : k + 100_000], j[k : k + 100_000]
+                linked = np.einsum("ij,ij->i", v[a], v[b]) >= least
+                a, b = a[linked], b[linked]
+                apart = np.add.reduceat((v[a] - v[b]) ** 2, starts, axis=1)[:, :block] if block else np.full((len(a), 1), np.inf)
+                first = (apart > radii[: max(1, block)] ** 2).all(axis=1)
+                for x, c in zip(part[:, : len(corner)].T, corner):
+                    first &= (np.maximum(x[a], x[b]) - r / 2) // (2 * r) == c
+                a, b = a[first], b[first]
+                np.add.at(partners, a, copies[b])
+                np.add.at(partners, b, copies[a])
+                join_labels(reached, a, b)
+        found = np.flatnonzero(partners)
+        out = {"a": ids[found], "b": ids[reached[found]], "partners": partners[found]}
+        return pa.table(out, schema=pa.schema([(n, pa.int64()) for n in out]))
 
     return compare
 
 
+def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give all that the links from ``a`` to ``b`` join the smallest of their labels."""
+    while (differ := label[a] != label[b]).any():
+        a, b = label[a[differ]], label[b[differ]]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label[label] != label).any():
+            label[:] = label[label]
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
@@ -143,7 +161,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     firsts = usable.groupBy(*same).agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     distinct = usable.join(firsts, same).where("vec_id = first").dropDuplicates(["vec_id", *same])
     placed = place(distinct, least).withColumn("group", F.struct("label", "block", "cell"))
-    units = deal_pairs(placed, "group", "vec_id", 2000).drop("group", "cell", "label")
+    units = deal_pairs(placed, "group", "vec_id", UNIT).drop("group", "cell", "label")
     found = stored(units.groupBy("unit").applyInArrow(compared(least), "a long, b long, partners long"), "vector-links")
 
     partners = found.groupBy(F.col("a").alias("first")).agg(F.sum("partners").alias("partners"))
