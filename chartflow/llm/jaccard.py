@@ -24,7 +24,7 @@ from chartflow.llm.graph import connected_components, deal_pairs, spanning_links
 
 WORDS = 5
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 600_000
 RANGE_SHINGLES = 4_000_000
 PART = {"range": "int", "block": "long", "docs": "binary", "counts": "binary", "shingles": "binary", "shared": "binary"}
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("missing", "<i8"), ("size", "<i8"), ("high", "<i8"), ("low", "<i8")])
