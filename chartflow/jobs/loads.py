@@ -46,10 +46,19 @@ def seeded_warehouse(spark: SparkSession, data_dir: str, purpose: str, report: b
 
 
 def chart_date_span(pages: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """Oldest and newest chart date with a successful chart fetch."""
-    charts = pages.where(X.chart_url_filter() & X.successful(pages)).select(X.chart_date_of("url").alias("d"))
-    row = charts.agg(F.min("d"), F.max("d")).first()
-    return row[0], row[1]
+    """Oldest and newest chart date with a successful chart fetch.
+
+    Dates come from the URLs; pages themselves are read only for the dates at
+    either end, until one has a body.
+    """
+    charts = pages.where(X.chart_url_filter() & (F.col("status") == 200))
+    found = charts.select(X.chart_date_of("url").alias("d")).where("d IS NOT NULL").distinct().collect()
+    dates = sorted(r["d"] for r in found)  # one per calendar day
+
+    def has_body(day: dt.date) -> bool:
+        return not charts.where(F.col("url").startswith(f"{X.CHART_HOST}/date/{day}/") & F.col("html").isNotNull()).isEmpty()
+
+    return next(filter(has_body, dates), None), next(filter(has_body, reversed(dates)), None)
 
 
 # --- pages ----------------------------------------------------------------
