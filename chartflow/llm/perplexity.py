@@ -1,39 +1,42 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-The model draws words from a restaurant of all training tokens. Its dishes are
-words spelled letter by letter: each byte is drawn in the restaurant of the two
-bytes before it, whose tables are customers of the restaurant of one byte
-before, and so on up to the one that all share. Words never seen in training
-are together one more dish, as likely as the average one. The customers of the spelling restaurants are seated by Gibbs
-sampling, and the probabilities of several seatings are averaged.
+Each word is drawn in the restaurant of the word before it. All these share one
+parent, the restaurant of all words, where frequent words are dishes of their
+own and the others are spelled letter by letter: each byte is drawn in the
+restaurant of the two bytes before it, then of one, then of none. Customers of
+the word and spelling restaurants are seated by Gibbs sampling, and the
+probabilities of several seatings are averaged.
+
+Documents are read once, in blocks. A block sends its distinct pairs of words
+to the tasks that seat their restaurants and gets their probabilities back, so
+a pair that every document has costs one entry a block.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartflow.llm.common import map_batches, stored
+from chartflow.llm.common import ARROW, ddl, map_batches, stored
 
 STRENGTH = 1.0
 ADDED = 0.1  # to each count of the plain unigram model
-PARTIAL = {
-    "row": "long",
-    "doc_id": "long",
-    "n_tokens": "long",
-    "n_known": "long",
-    "base_score": "double",
-    "score": "double",
-    "rare": "array<long>",
-}
+END, RARE = 0, 65535  # numbers of a text's end and of all words without a number
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+BLOCK_TOKENS = 600_000
+RANGE_TOKENS = 4_000_000
+PART = {"range": "int", "block": "long", "docs": "binary", "words": "binary"}
+SCORES = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -41,24 +44,16 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def word_key(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
-
-
-def word_counts(docs: DataFrame, training: Column) -> DataFrame:
-    """How often each word of ``docs`` occurs in the training rows; 0 for words of the others alone."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word occurs."""
 
     def count(batch) -> Iterator[dict]:
         found: Counter[bytes] = Counter()
-        for text, learn in zip(batch.column("text"), batch.column("learn").to_pylist(), strict=True):
-            if learn:
-                found.update(words_of(text.as_py()))
-            else:
-                found.update(dict.fromkeys(words_of(text.as_py()), 0))
+        for text in batch.column("text"):
+            found.update(words_of(text.as_py()))
         yield {"word": list(found), "count": list(found.values())}
 
-    counts = map_batches(docs.select("text", training.alias("learn")), count, {"word": "binary", "count": "long"})
-    return counts.groupBy("word").agg(F.sum("count").alias("count"))
+    return map_batches(docs.select("text"), count, {"word": "binary", "count": "long"}).groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,7 +153,154 @@ def learn_spelling(code: np.ndarray, count: np.ndarray, sweeps: int = 16, burn_i
     return Spelling(row.astype(np.int32), np.log10(np.concatenate([mean2, mean1.astype(np.float32)])))
 
 
-def score_documents(docs: DataFrame, training: Column, most_frequent: int = 100_000) -> DataFrame:
+@dataclass
+class Vocabulary:
+    """The restaurant of all words: keys, training counts and probabilities by number, the end's first.
+
+    ``rest`` is the probability of all other words together, ``scale`` what a
+    spelling's probability is multiplied with to give such a word's own.
+    """
+
+    number: dict[bytes, int]
+    key: np.ndarray
+    count: np.ndarray
+    chance: np.ndarray
+    rest: float
+    scale: float
+    spelling: Spelling
+
+    @classmethod
+    def learn(cls, words: list[bytes], count: list[int], tokens: int, spelling: Spelling) -> Vocabulary:
+        """``words`` begins with the end, as an empty word."""
+        own = np.array(count, float)
+        rest = (tokens - own.sum() + 0.5) / (tokens + 1)
+        chance = own / (tokens + 1)
+        chance[END] += 0.5 / (tokens + 1)
+        left = max(1e-6, 1 - float((10.0 ** spelling.scores(words)).sum()))
+        key = np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
+        return cls({w: i for i, w in enumerate(words) if i}, key, own, chance, rest, rest / left, spelling)
+
+    def parts(self, most: int) -> np.ndarray:
+        """Into how many restaurants that of each word is split, by the next word, to seat about ``most`` customers."""
+        return np.maximum(1, np.ceil(self.count / most)).astype(np.uint64)
+
+    def share(self, parts: int) -> np.ndarray:
+        """The probability that the next word belongs to each of ``parts``."""
+        own = np.bincount((part_hash(self.key) % np.uint64(parts)).astype(np.int64), self.chance, minlength=parts)
+        return own + self.rest / parts
+
+
+def part_hash(key: np.ndarray) -> np.ndarray:
+    return (key * FACTOR) >> np.uint64(32)
+
+
+def range_of(key: np.ndarray, ranges: int) -> np.ndarray:
+    return ((key >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+
+
+def seat_contexts(context: np.ndarray, count: np.ndarray, parent: np.ndarray, sweeps: int = 8, burn_in: int = 3, seed: int = 0) -> np.ndarray:
+    """Averaged probabilities of dishes in their restaurants, from the number of customers and the ``parent`` probability of each."""
+    rng = np.random.default_rng(seed)
+    d = discount((count == 1).sum(), (count == 2).sum())
+    customers = np.bincount(context, count)[context]
+    tables, mean, many = np.minimum(count, 1).astype(float), np.zeros(len(count)), np.flatnonzero(count > 1)
+    for sweep in range(sweeps):
+        others = np.bincount(context, tables)[context[many]] - tables[many]
+        tables[many] = seat(count[many], parent[many], others, d, rng)
+        if sweep >= burn_in:
+            new = STRENGTH + d * np.bincount(context, tables)[context]
+            mean += (count - d * tables + new * parent) / (customers + STRENGTH) / (sweeps - burn_in)
+    return mean
+
+
+def runs(*sorted_keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys start."""
+    changed = np.zeros(max(0, len(sorted_keys[0]) - 1), bool)
+    for key in sorted_keys:
+        changed |= key[1:] != key[:-1]
+    return np.flatnonzero(np.concatenate([[True], changed])) if len(sorted_keys[0]) else np.zeros(0, np.int64)
+
+
+def block_rows(words: Vocabulary, texts: list[list[bytes]], learn: list[bool], ranges: int, most: int) -> tuple[dict, list[tuple[int, dict]]]:
+    """A block's tokens in order of pairs, and for each range its distinct pairs and rare words with training counts."""
+    sizes = np.array([len(t) + 1 for t in texts])
+    number = np.fromiter((n for t in texts for n in (*map(words.number.get, t, repeat(RARE)), END)), np.int64, sizes.sum())
+    doc, learned = np.repeat(np.arange(len(texts)), sizes), np.repeat(np.array(learn, np.int64), sizes)
+    rare = np.flatnonzero(number == RARE)
+    at: dict[bytes, int] = {}
+    own = np.array([at.setdefault(texts[d][i], len(at)) for d, i in zip(doc[rare], rare - (np.cumsum(sizes) - sizes)[doc[rare]], strict=True)], np.int64)
+    rare_key = np.array([xxhash.xxh3_64_intdigest(w) for w in at], np.uint64)
+    spell = words.spelling.scores(list(at)).astype(np.float32) if at else np.zeros(0, np.float32)
+    key, chance = words.key[np.where(number == RARE, END, number)], np.zeros(len(number), np.float32)
+    key[rare], chance[rare] = rare_key[own], spell[own]
+
+    before, before_key = np.append(END, number[:-1]), np.append(words.key[END], key[:-1])
+    parts = np.append(words.parts(most), np.uint64(1))[np.minimum(before, len(words.key))]
+    context = before_key + part_hash(key) % parts * FACTOR
+    order = np.lexsort((key, context))
+    context, key = context[order], key[order]
+    first = runs(context, key)
+    pair = order[first]
+    counts = np.add.reduceat(learned[order], first)
+    by_key = np.argsort(rare_key[own], kind="stable")
+    asked = runs(rare_key[own][by_key])
+    asked_key = rare_key[own][by_key][asked]
+    asked_count = np.add.reduceat(learned[rare[by_key]], asked) if len(asked) else asked
+    tokens = {
+        "doc": doc[order].astype(np.uint16),
+        "times": np.diff(np.append(first, len(order))).astype(np.uint32),
+        "rare_doc": doc[rare[by_key]].astype(np.uint16),
+        "rare_times": np.diff(np.append(asked, len(rare))).astype(np.uint32),
+    }
+    sent, pair_range, asked_range = [], range_of(context[first], ranges), range_of(asked_key, ranges)
+    for r in np.union1d(pair_range, asked_range).tolist():
+        (i, j), (k, m) = np.searchsorted(pair_range, [r, r + 1]), np.searchsorted(asked_range, [r, r + 1])
+        chosen, begin = pair[i:j], runs(context[first[i:j]])
+        unnumbered = chosen[number[chosen] == RARE]
+        part = {
+            "context": context[first[i:j]][begin],
+            "before": before[chosen[begin]].astype(np.uint16),
+            "dishes": np.diff(np.append(begin, len(chosen))).astype(np.uint32),
+            "number": number[chosen].astype(np.uint16),
+            "key": key[first[i:j]][number[chosen] == RARE],
+            "spell": chance[unnumbered],
+            "count": counts[i:j].astype(np.uint32),
+            "asked": asked_key[k:m],
+            "asked_count": asked_count[k:m].astype(np.uint32),
+        }
+        sent.append((r, part))
+    return tokens, sent
+
+
+def answers(words: Vocabulary, parts: list[dict], most: int) -> list[dict]:
+    """For the blocks' parts of one range: log10 probabilities of their pairs, training counts of their rare words."""
+    joined = {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
+    number, rare = joined["number"].astype(np.int64), joined["number"] == RARE
+    plain = np.where(rare, END, number)
+    key, parent = words.key[plain], words.chance[plain]
+    key[rare], parent[rare] = joined["key"], np.maximum(10.0 ** joined["spell"].astype(float) * words.scale, 1e-300)
+    context, before = (np.repeat(joined[name], joined["dishes"]) for name in ("context", "before"))
+    _, one, place = np.unique((context ^ (context >> np.uint64(29))) * FACTOR + key, return_index=True, return_inverse=True)
+    count = np.bincount(place, joined["count"], minlength=len(one))
+    _, first, restaurant = np.unique(context[one], return_index=True, return_inverse=True)
+
+    # A split restaurant: first the part that the next word belongs to, then the word in it.
+    share, chance = np.ones(len(first)), np.ones(len(first))
+    customers, split = np.bincount(restaurant, count, minlength=len(first)), words.parts(most)
+    of = before[one][first].astype(np.int64)
+    for i in np.flatnonzero(np.append(split, np.uint64(1))[np.minimum(of, len(split))] > 1):
+        n = int(split[of[i]])
+        share[i] = words.share(n)[int(part_hash(key[one][first[i : i + 1]])[0]) % n]
+        chance[i] = (customers[i] + STRENGTH * share[i]) / (words.count[of[i]] + STRENGTH)
+    score = np.log10(seat_contexts(restaurant, count, parent[one] / share[restaurant]) * chance[restaurant])[place].astype(np.float32)
+
+    _, place = np.unique(joined["asked"], return_inverse=True)
+    known = np.bincount(place, joined["asked_count"])[place].astype(np.int64) if len(place) else place
+    cut = lambda values, name: np.split(values, np.cumsum([len(p[name]) for p in parts])[:-1])
+    return [{"score": s, "known": k} for s, k in zip(cut(score, "number"), cut(known, "asked"), strict=True)]
+
+
+def score_documents(docs: DataFrame, training: Column, most_frequent: int = 65_000, most_customers: int = 1_000_000) -> DataFrame:
     """Log10 probabilities of every text of ``docs`` (doc_id, text), learned from the rows where ``training`` holds.
 
     A text's tokens are its words and one end; NULL is an empty text. Columns:
@@ -167,78 +309,73 @@ def score_documents(docs: DataFrame, training: Column, most_frequent: int = 100_
     model), one row for each of ``docs``. With no training rows every
     token is unknown.
 
-    The ``most_frequent`` words are looked up inside the tasks that read the
-    texts; the many others, each of which is rare, are joined.
+    The ``most_frequent`` words (below 65,535) have numbers that every task
+    knows; all pairs of words count, whether frequent or not. The restaurant of
+    a word that occurs more than ``most_customers`` times is split by the word
+    that follows.
     """
     spark = docs.sparkSession
-    counts = stored(word_counts(docs, training), "word-counts")
-    ends = docs.where(training).count()
-    known = F.col("count") > 0
-    tally = counts.where(known).agg(F.count("*"), F.sum("count"), *(F.count(F.when(F.col("count") == n, 1)) for n in (1, 2))).first()
-    distinct, tokens, d = tally[0] + (ends > 0), (tally[1] or 0) + ends, discount(tally[2], tally[3])
-    letters = spelling_counts(counts.where(known)).collect()
-    letters.sort()
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("learn"))
+    counts = stored(word_counts(docs.where("learn")), "word-counts")
+    ends, size = docs.agg(F.count_if("learn"), F.sum(F.octet_length("text"))).first()
+    distinct, tokens = counts.agg(F.count("*"), F.sum("count")).first()
+    distinct, tokens, ranges = distinct + (ends > 0), (tokens or 0) + ends, 1 + (size or 0) // (6 * RANGE_TOKENS)
+    letters = sorted(spelling_counts(counts).collect())
     spelling = learn_spelling(np.array([r["code"] for r in letters], np.int64), np.array([r["count"] for r in letters], float))
-    sent = spark.sparkContext.broadcast(spelling)
-
-    def table_numbers(words: list[bytes], count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        spell = sent.value.scores(words)
-        return spell, seat(count, 10.0**spell, np.full(len(words), float(distinct)), d, None)
-
-    def describe(batch) -> Iterator[dict]:
-        words, count = batch.column("word").to_pylist(), batch.column("count").to_numpy()
-        if words:
-            spell, tables = table_numbers(words, count)
-            yield {"key": [word_key(w) for w in words], "word": words, "count": count, "spell": spell, "tables": tables}
-
-    lexicon = map_batches(counts, describe, {"key": "long", "word": "binary", "count": "long", "spell": "double", "tables": "double"})
-    lexicon = stored(lexicon, "lexicon")
-    end_spell, end_tables = table_numbers([b""], np.array([ends]))
-    sums = lexicon.where(known).agg(F.sum("tables"), F.sum(F.pow(F.lit(10.0), "spell"))).first()
-    tables = (sums[0] or 0.0) + float(end_tables[0])
-    # The spellings of the known words share what the unknown word leaves.
-    spellings = ((sums[1] or 0.0) + float(10.0 ** end_spell[0])) * (distinct + 1) / max(1, distinct)
-    new = STRENGTH + d * tables
-    unknown = float(np.log10(new / (distinct + 1) / (tokens + STRENGTH)))
-
-    def scores(count, tables, spell):
-        """Base and model log10 probabilities of words, as arrays."""
-        base = np.log10((count + ADDED) / (tokens + ADDED * (distinct + 1)))
-        seen = (np.maximum(count - d * tables, 0) + new * 10.0**spell / spellings) / (tokens + STRENGTH)
-        return base, np.where(count > 0, np.log10(np.maximum(seen, 1e-300)), unknown)
 
     # The least count that no more than so many words reach; far fewer counts differ than words.
     above = F.sum("words").over(Window.orderBy(F.desc("count")))
-    reached = lexicon.where(known).groupBy("count").agg(F.count("*").alias("words")).withColumn("above", above)
+    reached = counts.groupBy("count").agg(F.count("*").alias("words")).withColumn("above", above)
     least = reached.where(F.col("above") <= most_frequent).agg(F.min("count")).first()[0]
-    frequent = lexicon.where(F.col("count") >= F.lit(least)).drop("key").toPandas()
-    values = np.stack(scores(*(frequent[c].to_numpy(float) for c in ("count", "tables", "spell"))))
-    end = [float(x[0]) for x in scores(np.array([ends]), end_tables, end_spell)]
-    chosen = spark.sparkContext.broadcast(({bytes(w): i for i, w in enumerate(frequent["word"])}, values))
-    numbers: list[int] = []
+    frequent = sorted((bytes(r["word"]), r["count"]) for r in counts.where(F.col("count") >= F.lit(least)).collect())
+    sent = spark.sparkContext.broadcast(Vocabulary.learn([b"", *(w for w, _ in frequent)], [ends, *(n for _, n in frequent)], tokens, spelling))
+    base = lambda count: np.log10((count + ADDED) / (tokens + ADDED * (distinct + 1)))
+    done: list[int] = []
+
+    def block(ids: list, texts: list[list[bytes]], learn: list[bool]) -> dict:
+        done.append(0)
+        number = (TaskContext.get().partitionId() << 32) + len(done)  # the same if the task runs again
+        about, parts = block_rows(sent.value, texts, learn, ranges, most_customers)
+        plain = base(sent.value.count)
+        own = [np.array([n for n in map(sent.value.number.get, t) if n], np.int64) for t in texts]
+        about |= {"doc_id": ids, "n_tokens": [len(t) + 1 for t in texts]}
+        about |= {"n_known": [len(n) + (ends > 0) for n in own], "base_score": [plain[n].sum() + plain[END] for n in own]}
+        rows = [(number % ranges, number, pickle.dumps(about), None), *((r, number, None, pickle.dumps(p)) for r, p in parts)]
+        return dict(zip(PART, map(list, zip(*rows, strict=True)), strict=True))
 
     def read(batch) -> Iterator[dict]:
-        place, (base, model) = chosen.value
-        out = {name: [] for name in PARTIAL}
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-            words = words_of(text.as_py())
-            at = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
-            found = at[at >= 0]
-            rare = [word_key(words[i]) for i in np.flatnonzero(at < 0)]
-            row = (TaskContext.get().partitionId() << 40) + len(numbers)
-            numbers.append(0)
-            own = (row, doc_id, len(words) + 1, len(found) + (ends > 0), base[found].sum() + end[0], model[found].sum() + end[1], rare)
-            for name, v in zip(PARTIAL, own, strict=True):
-                out[name].append(v)
-        yield out
-
-    partial = stored(map_batches(docs.select(F.col("doc_id").cast("long"), "text"), read, PARTIAL), "partial-scores")
-    base = F.log10((F.col("count") + ADDED) / (tokens + ADDED * (distinct + 1)))
-    seen = (F.col("count") - d * F.col("tables") + F.pow(F.lit(10.0), "spell") * (new / spellings)) / (tokens + STRENGTH)
-    model = F.when(known, F.log10(seen)).otherwise(unknown)
-    looked_up = partial.select("row", F.explode("rare").alias("key")).join(lexicon.select("key", known.cast("int").alias("known"), base.alias("base"), model.alias("model")), "key")
-    rest = looked_up.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "model")))
-    add = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return partial.join(rest, "row", "left").select(
-        "doc_id", "n_tokens", add("n_known", "known"), F.lit(tokens).cast("long").alias("train_tokens"), add("base_score", "base"), add("score", "model")
-    )
+        ids, texts, learn, total = [], [], [], 0
+        for doc_id, text, own in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("learn").to_pylist(), strict=True):
+            ids.append(doc_id)
+            texts.append(words_of(text.as_py()))
+            learn.append(own)
+            total += len(texts[-1])
+            if total > BLOCK_TOKENS or len(ids) == RARE:
+                yield block(ids, texts, learn)
+                ids, texts, learn, total = [], [], [], 0
+        if ids:
+            yield block(ids, texts, learn)
+
+    def seated(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        asked = sorted((r for r in rows if r["words"]), key=lambda r: r["block"])
+        if asked:
+            for row, answer in zip(asked, answers(sent.value, [pickle.loads(r["words"]) for r in asked], most_customers), strict=True):
+                row["words"] = pickle.dumps(answer)
+        return pa.Table.from_pylist(rows, pa.schema([(n, ARROW[k]) for n, k in PART.items()]))
+
+    def summed(table: pa.Table) -> pa.Table:
+        rows = sorted(table.to_pylist(), key=lambda r: r["range"])
+        about = next(pickle.loads(r["docs"]) for r in rows if r["docs"])
+        parts = [pickle.loads(r["words"]) for r in rows if r["words"]]
+        score, known = (np.concatenate([p[name] for p in parts]) for name in ("score", "known"))
+        known = np.repeat(known, about["rare_times"])
+        add = lambda doc, values: np.bincount(doc, values, minlength=len(about["doc_id"]))
+        out = {name: about[name] for name in SCORES if name in about}
+        out["n_known"] = (out["n_known"] + add(about["rare_doc"], known > 0)).astype(np.int64)
+        out["base_score"] = out["base_score"] + add(about["rare_doc"], base(known))
+        out["score"] = add(about["doc"], np.repeat(score, about["times"]))
+        return pa.table(out, schema=pa.schema([(n, ARROW[k]) for n, k in SCORES.items()]))
+
+    scored = map_batches(docs, read, PART).groupBy("range").applyInArrow(seated, ddl(PART)).groupBy("block").applyInArrow(summed, ddl(SCORES))
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

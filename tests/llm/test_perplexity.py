@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartflow.llm import perplexity
 
 
-@pytest.mark.parametrize("most_frequent", [100_000, 5, 0])
+@pytest.mark.parametrize("most_frequent", [65_000, 5, 0])
 def test_counts_and_base_scores(rows, words, most_frequent):
     chosen = random.Random(1)
     texts = [" ".join(chosen.choices(words[:300], weights=range(300, 0, -1), k=chosen.randint(1, 80))) for _ in range(60)]
@@ -26,15 +26,52 @@ def test_counts_and_base_scores(rows, words, most_frequent):
         assert abs(got[i].base_score - base) < 1e-6 and got[i].score < 0
 
 
-def test_model_is_a_distribution(rows, words):
-    """Over one-word texts of every known word, the unknown one and the end, the probabilities sum to one."""
-    chosen = random.Random(2)
-    learn = [(i, " ".join(chosen.choices(words[:50], weights=range(50, 0, -1), k=30))) for i in range(20)]
-    known = sorted({w for _, t in learn for w in t.split()})
-    docs = rows("doc_id long, text string", learn + [(100 + i, w) for i, w in enumerate([*known, "never-seen"])] + [(99, "")])
-    got = {r.doc_id: r.score for r in perplexity.score_documents(docs, F.col("doc_id") < 50).collect()}
-    end = got[99]
-    assert abs(sum(10 ** (s - end) for i, s in got.items() if i >= 100) + 10**end - 1) < 1e-3
+def test_pairs_seen_once(rows, words):
+    """Where no pair repeats, every table has one customer and the probabilities have a closed form."""
+    own = list(dict.fromkeys(words))[:240]
+    texts = [" ".join(own[i : i + 12]) for i in range(0, 240, 12)] + [" ".join(own[k::12]) for k in range(1, 11)]
+    docs = rows("doc_id long, text string", list(enumerate(texts)))
+    tokens = [t.split() + [""] for t in texts]
+    counts = Counter(w for own in tokens for w in own)
+    pairs = {pair for own in tokens for pair in zip(["", *own], own)}
+    assert len(pairs) == sum(map(len, tokens))
+    followers, total, d = Counter(u for u, _ in pairs), sum(counts.values()), 0.95
+    for r in perplexity.score_documents(docs, F.lit(True)).collect():
+        own, score = tokens[r.doc_id], 0.0
+        for u, w in zip(["", *own], own):
+            parent = (counts[w] + (0 if w else 0.5)) / (total + 1)
+            score += math.log10((1 - d + (1 + d * followers[u]) * parent) / (counts[u] + 1))
+        assert abs(r.score - score) < 1e-3
+
+
+def test_word_contexts_are_distributions():
+    chosen = np.random.default_rng(3)
+    parent = np.tile(chosen.dirichlet(np.ones(50)), 4)
+    count = chosen.poisson(parent * 100)
+    count[:50] = 0
+    found = perplexity.seat_contexts(np.repeat(np.arange(4), 50), count, parent)
+    assert np.allclose(np.bincount(np.repeat(np.arange(4), 50), found), 1) and np.allclose(found[:50], parent[:50])
+
+
+def test_known_pairs_and_split_contexts(rows, words):
+    """Held-out texts of pairs seen in training are likelier than by single words, also if contexts are split."""
+    chosen = random.Random(4)
+    follow = {w: chosen.sample(words[:200], 3) for w in words[:200]}
+
+    def walk(n):
+        out = [words[0]]
+        while len(out) < n:
+            out.append(chosen.choice(follow[out[-1]]))
+        return " ".join(out)
+
+    docs = rows("doc_id long, text string", [(i, walk(60)) for i in range(200)])
+    total = {}
+    for most in (1_000_000, 40):
+        got = perplexity.score_documents(docs, F.col("doc_id") % 4 > 0, most_customers=most).where("doc_id % 4 = 0").collect()
+        total[most] = sum(r.score for r in got) / sum(r.n_tokens for r in got)
+        base = sum(r.base_score for r in got) / sum(r.n_tokens for r in got)
+        assert total[most] > base + 1
+    assert abs(total[40] - total[1_000_000]) < 0.1
 
 
 def test_spelling_is_a_distribution():
