@@ -23,6 +23,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,11 +35,21 @@ ADDED = 0.1  # to each count of the plain unigram model
 END, RARE = 0, 65535  # numbers of a text's end and of all words without a number
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_TOKENS = 600_000
-RANGE_TOKENS = 4_000_000
+RANGE_TOKENS = 2_000_000
 PART = {"range": "int", "block": "long", "docs": "binary", "words": "binary"}
 SCORES = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 
+def packed(arrays: dict[str, np.ndarray]) -> bytes:
+    """Named arrays as compressed bytes; unsigned ones in the smallest type that holds them."""
+    small = {n: a.astype(np.min_scalar_type(a.max())) if len(a) and a.dtype.kind == "u" else a for n, a in arrays.items()}
+    return zstandard.compress(pickle.dumps(small, protocol=5))
+
+
+def unpacked(data: bytes) -> dict[str, np.ndarray]:
+    return pickle.loads(zstandard.decompress(data))
+
+
 def words_of(text: str | None) -> list[bytes]:
     """Words between ASCII white space, A to Z in lower case, as UTF-8."""
     return (text or "").encode("utf-8", "replace").lower().split()
@@ -221,7 +232,7 @@ def runs(*sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], changed])) if len(sorted_keys[0]) else np.zeros(0, np.int64)
 
 
-def block_rows(words: Vocabulary, texts: list[list[bytes]], learn: list[bool], ranges: int, most: int) -> tuple[dict, list[tuple[int, dict]]]:
+def block_rows(words: Vocabulary, base: np.ndarray, texts: list[list[bytes]], learn: list[bool], ranges: int, most: int) -> tuple[dict, list[tuple[int, dict]]]:
     """A block's tokens in order of pairs, and for each range its distinct pairs and rare words with training counts."""
     sizes = np.array([len(t) + 1 for t in texts])
     number = np.fromiter((n for t in texts for n in (*map(words.number.get, t, repeat(RARE)), END)), np.int64, sizes.sum())
@@ -246,7 +257,12 @@ def block_rows(words: Vocabulary, texts: list[list[bytes]], learn: list[bool], r
     asked = runs(rare_key[own][by_key])
     asked_key = rare_key[own][by_key][asked]
     asked_count = np.add.reduceat(learned[rare[by_key]], asked) if len(asked) else asked
+    numbered = number != RARE
+    plain = np.where(numbered, base[np.where(numbered, number, END)], 0)
     tokens = {
+        "n_tokens": sizes,
+        "n_known": np.bincount(doc, numbered & (words.count[np.where(numbered, number, END)] > 0), minlength=len(texts)),
+        "base_score": np.bincount(doc, plain, minlength=len(texts)),
         "doc": doc[order].astype(np.uint16),
         "times": np.diff(np.append(first, len(order))).astype(np.uint32),
         "rare_doc": doc[rare[by_key]].astype(np.uint16),
@@ -295,7 +311,7 @@ def answers(words: Vocabulary, parts: list[dict], most: int) -> list[dict]:
     score = np.log10(seat_contexts(restaurant, count, parent[one] / share[restaurant]) * chance[restaurant])[place].astype(np.float32)
 
     _, place = np.unique(joined["asked"], return_inverse=True)
-    known = np.bincount(place, joined["asked_count"])[place].astype(np.int64) if len(place) else place
+    known = np.bincount(place, joined["asked_count"])[place].astype(np.uint64) if len(place) else place
     cut = lambda values, name: np.split(values, np.cumsum([len(p[name]) for p in parts])[:-1])
     return [{"score": s, "known": k} for s, k in zip(cut(score, "number"), cut(known, "asked"), strict=True)]
 
@@ -335,12 +351,9 @@ def score_documents(docs: DataFrame, training: Column, most_frequent: int = 65_0
     def block(ids: list, texts: list[list[bytes]], learn: list[bool]) -> dict:
         done.append(0)
         number = (TaskContext.get().partitionId() << 32) + len(done)  # the same if the task runs again
-        about, parts = block_rows(sent.value, texts, learn, ranges, most_customers)
-        plain = base(sent.value.count)
-        own = [np.array([n for n in map(sent.value.number.get, t) if n], np.int64) for t in texts]
-        about |= {"doc_id": ids, "n_tokens": [len(t) + 1 for t in texts]}
-        about |= {"n_known": [len(n) + (ends > 0) for n in own], "base_score": [plain[n].sum() + plain[END] for n in own]}
-        rows = [(number % ranges, number, pickle.dumps(about), None), *((r, number, None, pickle.dumps(p)) for r, p in parts)]
+        about, parts = block_rows(sent.value, base(sent.value.count), texts, learn, ranges, most_customers)
+        about["doc_id"], about["no_id"] = np.array([i or 0 for i in ids]), np.array([i is None for i in ids])
+        rows = [(number % ranges, number, packed(about), None), *((r, number, None, packed(p)) for r, p in parts)]
         return dict(zip(PART, map(list, zip(*rows, strict=True)), strict=True))
 
     def read(batch) -> Iterator[dict]:
@@ -360,14 +373,14 @@ def score_documents(docs: DataFrame, training: Column, most_frequent: int = 65_0
         rows = table.to_pylist()
         asked = sorted((r for r in rows if r["words"]), key=lambda r: r["block"])
         if asked:
-            for row, answer in zip(asked, answers(sent.value, [pickle.loads(r["words"]) for r in asked], most_customers), strict=True):
-                row["words"] = pickle.dumps(answer)
+            for row, answer in zip(asked, answers(sent.value, [unpacked(r["words"]) for r in asked], most_customers), strict=True):
+                row["words"] = packed(answer)
         return pa.Table.from_pylist(rows, pa.schema([(n, ARROW[k]) for n, k in PART.items()]))
 
     def summed(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda r: r["range"])
-        about = next(pickle.loads(r["docs"]) for r in rows if r["docs"])
-        parts = [pickle.loads(r["words"]) for r in rows if r["words"]]
+        about = next(unpacked(r["docs"]) for r in rows if r["docs"])
+        parts = [unpacked(r["words"]) for r in rows if r["words"]]
         score, known = (np.concatenate([p[name] for p in parts]) for name in ("score", "known"))
         known = np.repeat(known, about["rare_times"])
         add = lambda doc, values: np.bincount(doc, values, minlength=len(about["doc_id"]))
@@ -375,6 +388,7 @@ def score_documents(docs: DataFrame, training: Column, most_frequent: int = 65_0
         out["n_known"] = (out["n_known"] + add(about["rare_doc"], known > 0)).astype(np.int64)
         out["base_score"] = out["base_score"] + add(about["rare_doc"], base(known))
         out["score"] = add(about["doc"], np.repeat(score, about["times"]))
+        out["doc_id"] = pa.array(about["doc_id"], mask=about["no_id"])
         return pa.table(out, schema=pa.schema([(n, ARROW[k]) for n, k in SCORES.items()]))
 
     scored = map_batches(docs, read, PART).groupBy("range").applyInArrow(seated, ddl(PART)).groupBy("block").applyInArrow(summed, ddl(SCORES))
