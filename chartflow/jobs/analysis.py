@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartflow.jobs.core import silver_details, silver_facts
 from chartflow.jobs.loads import chart_date_span, seeded_warehouse
-from chartflow.operators import analysis
+from chartflow.operators import analysis, forecast
 from chartflow.plans import daily, landing, pipeline
 from chartflow.sources.tables import load
 
@@ -32,6 +32,11 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.source_reconciliation(*tables)
 
 
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each charted title's expected revenue on the seven days after the newest facts."""
+    return forecast.revenue_forecast(silver_facts(spark, data_dir))
+
+
 def crawl_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all batches and every fetched chart date still missing, then run landing to gold; the appended report rows."""
     wh = seeded_warehouse(spark, data_dir, "crawl_to_report", report=True)
