@@ -330,6 +330,8 @@ def score_documents(docs: DataFrame, training: Column, most_frequent: int = 65_0
     a word that occurs more than ``most_customers`` times is split by the word
     that follows.
     """
+    if most_frequent >= RARE:
+        raise ValueError(f"most_frequent must be below {RARE}")
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("learn"))
     counts = stored(word_counts(docs.where("learn")), "word-counts")
