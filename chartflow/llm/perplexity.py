@@ -1,15 +1,17 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
 Each word is drawn in the restaurant of the word before it. All these share one
-parent, the restaurant of all words, where frequent words are dishes of their
-own and the others are spelled letter by letter: each byte is drawn in the
+parent, the restaurant of all words, where words seen in training are dishes of
+their own and new ones are spelled letter by letter: each byte is drawn in the
 restaurant of the two bytes before it, then of one, then of none. Customers of
 the word and spelling restaurants are seated by Gibbs sampling, and the
 probabilities of several seatings are averaged.
 
-Documents are read once, in blocks. A block sends its distinct pairs of words
-to the tasks that seat their restaurants and gets their probabilities back, so
-a pair that every document has costs one entry a block.
+Documents are read in blocks. A block sends its distinct pairs of words to the
+tasks that seat their restaurants and gets their probabilities back, so a pair
+that every document has costs one entry a block. Every task knows the training
+counts of frequent words; those of the others are summed up beforehand and sent
+to the tasks that seat them.
 """
 
 from __future__ import annotations
@@ -168,8 +170,9 @@ def learn_spelling(code: np.ndarray, count: np.ndarray, sweeps: int = 16, burn_i
 class Vocabulary:
     """The restaurant of all words: keys, training counts and probabilities by number, the end's first.
 
-    ``rest`` is the probability of all other words together, ``scale`` what a
-    spelling's probability is multiplied with to give such a word's own.
+    ``rest`` is the probability of all other words together. Those seen in
+    training give up ``d`` customers each, which are shared out by spelling;
+    ``scale`` is what a spelling's probability is multiplied with for that.
     """
 
     number: dict[bytes, int]
@@ -178,18 +181,25 @@ class Vocabulary:
     chance: np.ndarray
     rest: float
     scale: float
+    d: float
+    tokens: int
     spelling: Spelling
 
     @classmethod
-    def learn(cls, words: list[bytes], count: list[int], tokens: int, spelling: Spelling) -> Vocabulary:
-        """``words`` begins with the end, as an empty word."""
+    def learn(cls, words: list[bytes], count: list[int], others: int, d: float, tokens: int, spelling: Spelling) -> Vocabulary:
+        """``words`` begins with the end, as an empty word; ``others`` more were seen in training."""
         own = np.array(count, float)
         rest = (tokens - own.sum() + 0.5) / (tokens + 1)
         chance = own / (tokens + 1)
         chance[END] += 0.5 / (tokens + 1)
         left = max(1e-6, 1 - float((10.0 ** spelling.scores(words)).sum()))
         key = np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
-        return cls({w: i for i, w in enumerate(words) if i}, key, own, chance, rest, rest / left, spelling)
+        scale = (d * others + 0.5) / (tokens + 1) / left
+        return cls({w: i for i, w in enumerate(words) if i}, key, own, chance, rest, scale, d, tokens, spelling)
+
+    def other_chance(self, count: np.ndarray, spell: np.ndarray) -> np.ndarray:
+        """Probabilities of words without a number, from their training counts and the log10 ones of their spelling."""
+        return np.maximum(np.maximum(count - self.d, 0) / (self.tokens + 1) + 10.0 ** spell.astype(float) * self.scale, 1e-300)
 
     def parts(self, most: int) -> np.ndarray:
         """Into how many restaurants that of each word is split, by the next word, to seat about ``most`` customers."""
@@ -232,69 +242,118 @@ def runs(*sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], changed])) if len(sorted_keys[0]) else np.zeros(0, np.int64)
 
 
+@dataclass
+class Tokens:
+    """A block's tokens: number, key, and number and restaurant of the word before.
+
+    ``rare`` are the places of words without a number, ``own`` theirs in ``other``, the distinct ones.
+    """
+
+    sizes: np.ndarray
+    doc: np.ndarray
+    number: np.ndarray
+    key: np.ndarray
+    before: np.ndarray
+    context: np.ndarray
+    rare: np.ndarray
+    own: np.ndarray
+    other: list[bytes]
+
+    @classmethod
+    def of(cls, words: Vocabulary, texts: list[list[bytes]], most: int) -> Tokens:
+        sizes = np.array([len(t) + 1 for t in texts])
+        number = np.fromiter((n for t in texts for n in (*map(words.number.get, t, repeat(RARE)), END)), np.int64, sizes.sum())
+        doc, rare = np.repeat(np.arange(len(texts)), sizes), np.flatnonzero(number == RARE)
+        at: dict[bytes, int] = {}
+        own = np.array([at.setdefault(texts[d][i], len(at)) for d, i in zip(doc[rare], rare - (np.cumsum(sizes) - sizes)[doc[rare]], strict=True)], np.int64)
+        key = words.key[np.where(number == RARE, END, number)]
+        key[rare] = np.array([xxhash.xxh3_64_intdigest(w) for w in at], np.uint64)[own]
+        before, before_key = np.append(END, number[:-1]), np.append(words.key[END], key[:-1])
+        parts = np.append(words.parts(most), np.uint64(1))[np.minimum(before, len(words.key))]
+        return cls(sizes, doc, number, key, before, before_key + part_hash(key) % parts * FACTOR, rare, own, list(at))
+
+
+def wanted_counts(words: Vocabulary, texts: list[list[bytes]], learn: list[bool], ranges: int, most: int) -> list[tuple[int, dict]]:
+    """A block's distinct words without a number, by their own range: training counts, and the ranges that seat them."""
+    t = Tokens.of(words, texts, most)
+    key, seats, learned = t.key[t.rare], range_of(t.context[t.rare], ranges), np.array(learn, np.int64)[t.doc[t.rare]]
+    order = np.lexsort((seats, key))
+    key, seats = key[order], seats[order]
+    first = runs(key, seats)
+    count = np.add.reduceat(learned[order], first) if len(first) else first
+    key, seats = key[first], seats[first]
+    of = range_of(key, ranges)
+    cuts = np.append(runs(of), len(of))
+    return [(int(of[i]), {"key": key[i:j], "seats": seats[i:j], "count": count[i:j].astype(np.uint32)}) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+def total_counts(parts: list[dict]) -> list[tuple[int, dict]]:
+    """From the blocks' parts of one range: training counts of its words for each range that seats them, without those never seen."""
+    key, seats, count = (np.concatenate([p[name] for p in parts]) for name in ("key", "seats", "count"))
+    one, place = np.unique(key, return_inverse=True)
+    total = np.bincount(place, count, minlength=len(one)).astype(np.uint64)
+    order = np.lexsort((place, seats))
+    order = order[runs(seats[order], place[order])]
+    order = order[total[place[order]] > 0]
+    cuts = np.append(runs(seats[order]), len(order))
+    return [(int(seats[order[i]]), {"key": key[order[i:j]], "total": total[place[order[i:j]]]}) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
 def block_rows(words: Vocabulary, base: np.ndarray, texts: list[list[bytes]], learn: list[bool], ranges: int, most: int) -> tuple[dict, list[tuple[int, dict]]]:
-    """A block's tokens in order of pairs, and for each range its distinct pairs and rare words with training counts."""
-    sizes = np.array([len(t) + 1 for t in texts])
-    number = np.fromiter((n for t in texts for n in (*map(words.number.get, t, repeat(RARE)), END)), np.int64, sizes.sum())
-    doc, learned = np.repeat(np.arange(len(texts)), sizes), np.repeat(np.array(learn, np.int64), sizes)
-    rare = np.flatnonzero(number == RARE)
-    at: dict[bytes, int] = {}
-    own = np.array([at.setdefault(texts[d][i], len(at)) for d, i in zip(doc[rare], rare - (np.cumsum(sizes) - sizes)[doc[rare]], strict=True)], np.int64)
-    rare_key = np.array([xxhash.xxh3_64_intdigest(w) for w in at], np.uint64)
-    spell = words.spelling.scores(list(at)).astype(np.float32) if at else np.zeros(0, np.float32)
-    key, chance = words.key[np.where(number == RARE, END, number)], np.zeros(len(number), np.float32)
-    key[rare], chance[rare] = rare_key[own], spell[own]
-
-    before, before_key = np.append(END, number[:-1]), np.append(words.key[END], key[:-1])
-    parts = np.append(words.parts(most), np.uint64(1))[np.minimum(before, len(words.key))]
-    context = before_key + part_hash(key) % parts * FACTOR
-    order = np.lexsort((key, context))
-    context, key = context[order], key[order]
+    """A block's tokens in order of pairs, and for each range its distinct pairs with training counts."""
+    t = Tokens.of(words, texts, most)
+    number, spell = t.number, np.zeros(len(t.number), np.float32)
+    if t.other:
+        spell[t.rare] = words.spelling.scores(t.other).astype(np.float32)[t.own]
+    order = np.lexsort((t.key, t.context))
+    context, key = t.context[order], t.key[order]
     first = runs(context, key)
     pair = order[first]
-    counts = np.add.reduceat(learned[order], first)
-    by_key = np.argsort(rare_key[own], kind="stable")
-    asked = runs(rare_key[own][by_key])
-    asked_key = rare_key[own][by_key][asked]
-    asked_count = np.add.reduceat(learned[rare[by_key]], asked) if len(asked) else asked
+    counts = np.add.reduceat(np.repeat(np.array(learn, np.int64), t.sizes)[order], first)
     numbered = number != RARE
     plain = np.where(numbered, base[np.where(numbered, number, END)], 0)
     tokens = {
-        "n_tokens": sizes,
-        "n_known": np.bincount(doc, numbered & (words.count[np.where(numbered, number, END)] > 0), minlength=len(texts)),
-        "base_score": np.bincount(doc, plain, minlength=len(texts)),
-        "doc": doc[order].astype(np.uint16),
+        "n_tokens": t.sizes,
+        "n_known": np.bincount(t.doc, numbered & (words.count[np.where(numbered, number, END)] > 0), minlength=len(texts)),
+        "base_score": np.bincount(t.doc, plain, minlength=len(texts)),
+        "doc": t.doc[order].astype(np.uint16),
         "times": np.diff(np.append(first, len(order))).astype(np.uint32),
-        "rare_doc": doc[rare[by_key]].astype(np.uint16),
-        "rare_times": np.diff(np.append(asked, len(rare))).astype(np.uint32),
+        "rare": np.packbits(~numbered[pair]),
     }
-    sent, pair_range, asked_range = [], range_of(context[first], ranges), range_of(asked_key, ranges)
-    for r in np.union1d(pair_range, asked_range).tolist():
-        (i, j), (k, m) = np.searchsorted(pair_range, [r, r + 1]), np.searchsorted(asked_range, [r, r + 1])
+    sent, pair_range = [], range_of(context[first], ranges)
+    for r in np.unique(pair_range).tolist():
+        i, j = np.searchsorted(pair_range, [r, r + 1])
         chosen, begin = pair[i:j], runs(context[first[i:j]])
         unnumbered = chosen[number[chosen] == RARE]
         part = {
             "context": context[first[i:j]][begin],
-            "before": before[chosen[begin]].astype(np.uint16),
+            "before": t.before[chosen[begin]].astype(np.uint16),
             "dishes": np.diff(np.append(begin, len(chosen))).astype(np.uint32),
             "number": number[chosen].astype(np.uint16),
-            "key": key[first[i:j]][number[chosen] == RARE],
-            "spell": chance[unnumbered],
+            "key": t.key[unnumbered],
+            "spell": spell[unnumbered],
             "count": counts[i:j].astype(np.uint32),
-            "asked": asked_key[k:m],
-            "asked_count": asked_count[k:m].astype(np.uint32),
         }
         sent.append((r, part))
     return tokens, sent
 
 
-def answers(words: Vocabulary, parts: list[dict], most: int) -> list[dict]:
-    """For the blocks' parts of one range: log10 probabilities of their pairs, training counts of their rare words."""
+def answers(words: Vocabulary, parts: list[dict], totals: list[dict], most: int) -> list[dict]:
+    """For the blocks' parts of one range: log10 probabilities of their pairs, training counts of the words without a number.
+
+    ``totals`` has these counts for all such words that were seen in training.
+    """
     joined = {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
     number, rare = joined["number"].astype(np.int64), joined["number"] == RARE
     plain = np.where(rare, END, number)
     key, parent = words.key[plain], words.chance[plain]
-    key[rare], parent[rare] = joined["key"], np.maximum(10.0 ** joined["spell"].astype(float) * words.scale, 1e-300)
+    seen = np.concatenate([np.zeros(0, np.uint64), *(p["key"] for p in totals)]).astype(np.uint64)
+    total = np.concatenate([np.zeros(0, np.uint64), *(p["total"] for p in totals)]).astype(np.uint64)
+    order = np.argsort(seen)
+    seen, total = np.append(seen[order], np.uint64(0)), np.append(total[order], np.uint64(0))
+    place = np.searchsorted(seen[:-1], joined["key"])
+    known = np.where(seen[place] == joined["key"], total[place], np.uint64(0))
+    key[rare], parent[rare] = joined["key"], words.other_chance(known.astype(float), joined["spell"])
     context, before = (np.repeat(joined[name], joined["dishes"]) for name in ("context", "before"))
     _, one, place = np.unique((context ^ (context >> np.uint64(29))) * FACTOR + key, return_index=True, return_inverse=True)
     count = np.bincount(place, joined["count"], minlength=len(one))
@@ -309,11 +368,8 @@ def answers(words: Vocabulary, parts: list[dict], most: int) -> list[dict]:
         share[i] = words.share(n)[int(part_hash(key[one][first[i : i + 1]])[0]) % n]
         chance[i] = (customers[i] + STRENGTH * share[i]) / (words.count[of[i]] + STRENGTH)
     score = np.log10(seat_contexts(restaurant, count, parent[one] / share[restaurant]) * chance[restaurant])[place].astype(np.float32)
-
-    _, place = np.unique(joined["asked"], return_inverse=True)
-    known = np.bincount(place, joined["asked_count"])[place].astype(np.uint64) if len(place) else place
     cut = lambda values, name: np.split(values, np.cumsum([len(p[name]) for p in parts])[:-1])
-    return [{"score": s, "known": k} for s, k in zip(cut(score, "number"), cut(known, "asked"), strict=True)]
+    return [{"score": s, "known": k} for s, k in zip(cut(score, "number"), cut(known, "key"), strict=True)]
 
 
 def score_documents(docs: DataFrame, training: Column, most_frequent: int = 65_000, most_customers: int = 1_000_000) -> DataFrame:
@@ -326,7 +382,7 @@ def score_documents(docs: DataFrame, training: Column, most_frequent: int = 65_0
     token is unknown.
 
     The ``most_frequent`` words (below 65,535) have numbers that every task
-    knows; all pairs of words count, whether frequent or not. The restaurant of
+    knows; all words and pairs of words count, whether frequent or not. The restaurant of
     a word that occurs more than ``most_customers`` times is split by the word
     that follows.
     """
@@ -344,9 +400,12 @@ def score_documents(docs: DataFrame, training: Column, most_frequent: int = 65_0
     # The least count that no more than so many words reach; far fewer counts differ than words.
     above = F.sum("words").over(Window.orderBy(F.desc("count")))
     reached = counts.groupBy("count").agg(F.count("*").alias("words")).withColumn("above", above)
-    least = reached.where(F.col("above") <= most_frequent).agg(F.min("count")).first()[0]
+    having = lambda n: F.coalesce(F.sum(F.when(F.col("count") == n, F.col("words"))), F.lit(0))
+    least, once, twice = reached.agg(F.min(F.when(F.col("above") <= most_frequent, F.col("count"))), having(1), having(2)).first()
     frequent = sorted((bytes(r["word"]), r["count"]) for r in counts.where(F.col("count") >= F.lit(least)).collect())
-    sent = spark.sparkContext.broadcast(Vocabulary.learn([b"", *(w for w, _ in frequent)], [ends, *(n for _, n in frequent)], tokens, spelling))
+    others = distinct - (ends > 0) - len(frequent)
+    words = Vocabulary.learn([b"", *(w for w, _ in frequent)], [ends, *(n for _, n in frequent)], others, discount(once, twice), tokens, spelling)
+    sent = spark.sparkContext.broadcast(words)
     base = lambda count: np.log10((count + ADDED) / (tokens + ADDED * (distinct + 1)))
     done: list[int] = []
 
@@ -358,40 +417,59 @@ def score_documents(docs: DataFrame, training: Column, most_frequent: int = 65_0
         rows = [(number % ranges, number, packed(about), None), *((r, number, None, packed(p)) for r, p in parts)]
         return dict(zip(PART, map(list, zip(*rows, strict=True)), strict=True))
 
-    def read(batch) -> Iterator[dict]:
-        ids, texts, learn, total = [], [], [], 0
-        for doc_id, text, own in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("learn").to_pylist(), strict=True):
-            ids.append(doc_id)
-            texts.append(words_of(text.as_py()))
-            learn.append(own)
-            total += len(texts[-1])
-            if total > BLOCK_TOKENS or len(ids) == RARE:
-                yield block(ids, texts, learn)
-                ids, texts, learn, total = [], [], [], 0
-        if ids:
-            yield block(ids, texts, learn)
+    def wanted(ids: list, texts: list[list[bytes]], learn: list[bool]) -> dict:
+        rows = wanted_counts(sent.value, texts, learn, ranges, most_customers)
+        return {"range": [r for r, _ in rows], "words": [packed(p) for _, p in rows]}
+
+    def in_blocks(made):
+        def read(batch) -> Iterator[dict]:
+            ids, texts, learn, total = [], [], [], 0
+            for doc_id, text, own in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("learn").to_pylist(), strict=True):
+                ids.append(doc_id)
+                texts.append(words_of(text.as_py()))
+                learn.append(own)
+                total += len(texts[-1])
+                if total > BLOCK_TOKENS or len(ids) == RARE:
+                    yield made(ids, texts, learn)
+                    ids, texts, learn, total = [], [], [], 0
+            if ids:
+                yield made(ids, texts, learn)
+
+        return read
+
+    def counted(table: pa.Table) -> pa.Table:
+        rows = total_counts([unpacked(w) for w in table.column("words").to_pylist()])
+        return table_of([{"range": r, "words": packed(p)} for r, p in rows])
+
+    def table_of(rows: list[dict]) -> pa.Table:
+        return pa.Table.from_pylist(rows, pa.schema([(n, ARROW[k]) for n, k in PART.items()]))
 
     def seated(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
+        totals = [unpacked(r["words"]) for r in rows if r["block"] is None]
+        rows = [r for r in rows if r["block"] is not None]
         asked = sorted((r for r in rows if r["words"]), key=lambda r: r["block"])
         if asked:
-            for row, answer in zip(asked, answers(sent.value, [unpacked(r["words"]) for r in asked], most_customers), strict=True):
+            for row, answer in zip(asked, answers(sent.value, [unpacked(r["words"]) for r in asked], totals, most_customers), strict=True):
                 row["words"] = packed(answer)
-        return pa.Table.from_pylist(rows, pa.schema([(n, ARROW[k]) for n, k in PART.items()]))
+        return table_of(rows)
 
     def summed(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda r: r["range"])
         about = next(unpacked(r["docs"]) for r in rows if r["docs"])
         parts = [unpacked(r["words"]) for r in rows if r["words"]]
         score, known = (np.concatenate([p[name] for p in parts]) for name in ("score", "known"))
-        known = np.repeat(known, about["rare_times"])
+        rare = np.unpackbits(about["rare"], count=len(about["times"])) > 0
+        known, rare_doc = np.repeat(known, about["times"][rare]), about["doc"][np.repeat(rare, about["times"])]
         add = lambda doc, values: np.bincount(doc, values, minlength=len(about["doc_id"]))
         out = {name: about[name] for name in SCORES if name in about}
-        out["n_known"] = (out["n_known"] + add(about["rare_doc"], known > 0)).astype(np.int64)
-        out["base_score"] = out["base_score"] + add(about["rare_doc"], base(known))
+        out["n_known"] = (out["n_known"] + add(rare_doc, known > 0)).astype(np.int64)
+        out["base_score"] = out["base_score"] + add(rare_doc, base(known))
         out["score"] = add(about["doc"], np.repeat(score, about["times"]))
         out["doc_id"] = pa.array(about["doc_id"], mask=about["no_id"])
         return pa.table(out, schema=pa.schema([(n, ARROW[k]) for n, k in SCORES.items()]))
 
-    scored = map_batches(docs, read, PART).groupBy("range").applyInArrow(seated, ddl(PART)).groupBy("block").applyInArrow(summed, ddl(SCORES))
+    totals = map_batches(docs, in_blocks(wanted), {"range": "int", "words": "binary"}).groupBy("range").applyInArrow(counted, ddl(PART))
+    parts = map_batches(docs, in_blocks(block), PART).unionByName(totals)
+    scored = parts.groupBy("range").applyInArrow(seated, ddl(PART)).groupBy("block").applyInArrow(summed, ddl(SCORES))
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

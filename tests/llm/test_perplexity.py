@@ -44,6 +44,24 @@ def test_pairs_seen_once(rows, words):
         assert abs(r.score - score) < 1e-3
 
 
+def test_words_without_a_number_keep_their_counts(rows, words):
+    """A word seen often is likelier than one seen once, also if no task knows either beforehand."""
+    texts = [f"{a} brzo {b}" for a, b in zip(words[:100], words[100:200], strict=True)] + ["brzu", "new brzo", "new brzu"]
+    docs = rows("doc_id long, text string", list(enumerate(texts)))
+    for most in (0, 65_000):
+        got = {r.doc_id: r.score for r in perplexity.score_documents(docs, F.col("doc_id") <= 100, most).collect()}
+        assert got[101] > got[102] + 1
+
+
+def test_all_words_are_a_distribution():
+    spelling = perplexity.Spelling(np.zeros(65536, np.int32), np.full((1, 256), -np.log10(256), np.float32))
+    model = perplexity.Vocabulary.learn([b"", b"a"], [5, 9], 2, 0.6, 20, spelling)
+    spelled = spelling.scores([b"", b"a", b"b", b"c"])
+    seen = model.other_chance(np.array([4.0, 2.0]), spelled[2:])
+    unseen = model.scale * (1 - (10.0**spelled).sum())
+    assert abs(model.chance.sum() + seen.sum() + unseen - 1) < 1e-6
+
+
 def test_word_contexts_are_distributions():
     chosen = np.random.default_rng(3)
     parent = np.tile(chosen.dirichlet(np.ones(50)), 4)
