@@ -40,12 +40,22 @@ CLASSES = (
     CharacterClass("0123456789abcdefABCDEF", 32, 3.2, ("[0-9]", "[a-fA-F]")),
     CharacterClass("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-", 24, 3.9, ("[0-9]", "[A-Z]", "[a-z]")),
 )
+
+
+def written_out(characters: str, least: int) -> str:
+    """A pattern for the first ``least`` of the characters and as many of the next as follow in order."""
+    rest = ""
+    for c in reversed(characters[least:]):
+        rest = f"(?:{c}{rest})?"
+    return characters[:least] + rest
+
+
 # Strings that look random and are harmless: web addresses' parts, UUIDs, placeholders and alphabets written out.
 ALLOWED = (
     r"(?i)https?|www",
     r"(?i)[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}",
-    r"(?i)example|placeholder|xxxxxx",
-    r"(?i)abcdefgh|12345678",
+    r"(?i)example|placeholder|x{6,}",
+    f"(?i){written_out('abcdefghijklmnopqrstuvwxyz', 8)}|0?{written_out('1234567890', 8)}",
 )
 
 
@@ -95,17 +105,25 @@ class SecretScanner:
             found += [(m.start(), 2, m.end()) for m in HEX.finditer(text) if m.end() - m.start() >= 24]
         return found
 
+    def pieces(self, text: str) -> Iterator[tuple[int, int]]:
+        """What allowed patterns leave of a text."""
+        reached = 0
+        for start, end in sorted(m.span() for a in self.allowed for m in a.finditer(text)):
+            if start > reached:
+                yield reached, start
+            reached = max(reached, end)
+        yield reached, len(text)
+
     def random(self, text: str, data: bytes) -> list[tuple[int, int]]:
         found = []
         for c, marks, run, candidates, needs in self.classes:
             if run not in data.translate(marks):
                 continue
             for m in candidates.finditer(text):
-                if any(a.search(m[0]) for a in self.allowed):
-                    continue
-                for start, end in random_windows(m[0], c.window, c.least_bits):
-                    if all(n.search(m[0], start, end) for n in needs):
-                        found.append((m.start() + start, m.start() + end))
+                for first, last in self.pieces(m[0]):
+                    for start, end in random_windows(m[0][first:last], c.window, c.least_bits):
+                        if all(n.search(m[0], first + start, first + end) for n in needs):
+                            found.append((m.start() + first + start, m.start() + first + end))
         return found
 
     def scan(self, text: str | None) -> tuple[list[str], list[int], list[int]]:
@@ -128,7 +146,7 @@ def find_secrets(text: Column) -> Column:
 
     Positions count characters and ends are exclusive. Known forms are always
     listed, also inside each other; random-looking strings are listed where no
-    known form covers them and no allowed pattern occurs in them.
+    known form covers them, without the parts that match an allowed pattern.
     """
 
     @F.pandas_udf("kind array<string>, start array<long>, end array<long>")
