@@ -158,6 +158,16 @@ def predict(text: Column, model: LanguageModel) -> Column:
     return identify(text)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has any letter; NULL has none."""
+
+    @F.pandas_udf("boolean")
+    def search(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t and LETTER.search(t)) for t in texts], dtype=bool)
+
+    return search(text)
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 500) -> DataFrame:
     """``docs`` (any columns) as a ``row`` struct beside its ``language`` struct."""
     prepare(docs.sparkSession)

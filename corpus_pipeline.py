@@ -13,13 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartflow.llm import contamination, jaccard, language, lines, packing
-from chartflow.llm.common import stored, table
+from chartflow.llm.common import prepare, stored, table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in no language: NULL, empty, or without a letter."""
-    found = language.identify_languages(docs, docs)
-    return found.where(F.col("language.lang_pred") != language.UNDETERMINED).select("row.*")
+    """Drops documents in no language: NULL, empty, or without a letter.
+
+    Without any labelled document no language can be told from another, and all texts with a letter stay.
+    """
+    prepare(spark)
+    model = language.fit(docs)
+    if not model.families:
+        return docs.where(language.has_letter(F.col("text")))
+    return docs.where(language.predict(F.col("text"), model)["lang_pred"] != language.UNDETERMINED)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
