@@ -104,25 +104,25 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
-    """Learn from rows of ``text`` and ``lang``, at most ``per_language`` rows of each language.
+    """Learn from rows of ``text`` and ``lang``, at most ``per_language`` different texts of each language.
 
-    The rows are chosen by a hash of their text, so reruns learn the same
-    model. Rows without a language or without a letter teach nothing; with no
+    The texts are chosen by their hash, so reruns learn the same model. Rows without a language or without a letter teach nothing; with no
     other rows the model calls every text undetermined.
     """
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    key = F.xxhash64("text")
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(key).alias("n")).collect()}
     if not sizes:
         return LanguageModel(None, {})
     # Twice the bound on average, so that a thinned language still fills it; the window then holds few rows.
     share = F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, 2 * per_language / n))])
-    key = F.xxhash64("text")
     rows = rows.withColumn("key", key).where(F.pmod(F.col("key"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
     def encode(batch) -> Iterator[dict]:
-        out = {"lang": [], "key": [], "place": [], "value": []}
+        out, seen = {"lang": [], "key": [], "place": [], "value": []}, set()
         for text, lang, hashed in zip(*(batch.column(c).to_pylist() for c in ("text", "lang", "key")), strict=True):
-            if LETTER.search(text):
+            if (lang, hashed) not in seen and LETTER.search(text):
+                seen.add((lang, hashed))
                 x = features(text)
                 place = np.flatnonzero(x).astype(np.uint16)
                 for name, v in zip(out, (lang, hashed, place.tobytes(), x[place].tobytes()), strict=True):
@@ -130,6 +130,7 @@ def fit(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
         yield out
 
     encoded = map_batches(rows, encode, {"lang": "string", "key": "long", "place": "binary", "value": "binary"})
+    encoded = encoded.groupBy("lang", "key").agg(F.first("place").alias("place"), F.first("value").alias("value"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
     sample = encoded.withColumn("n", first).where(F.col("n") <= per_language).orderBy("lang", "key").collect()
     if not sample:

@@ -36,3 +36,15 @@ def test_nothing_to_learn(rows):
 def test_one_language(rows):
     docs = rows("text string, lang string", [("some words", "en"), ("more words", "en")])
     assert {r["language"]["lang_pred"] for r in language.identify_languages(docs, docs).collect()} == {"en"}
+
+
+def test_copies_count_once(rows):
+    """A language of few texts with many copies is learned from all of them, whatever their hashes."""
+    few = texts("de", 3, "few")
+    docs = rows("text string, lang string", [(t, "en") for t in texts("en", 40, "en")] + [(t, "de") for t in few for _ in range(60)])
+    learned = language.fit(docs, per_language=2)
+    assert learned.languages["germanic"].classes == ["de", "en"]
+    # Of the copied texts, those with the smallest hashes are learned, each once.
+    first = [r.text for r in rows("text string", [(t,) for t in few]).orderBy(F.xxhash64("text")).limit(2).collect()]
+    once = rows("text string, lang string", [(t, "en") for t in texts("en", 40, "en")] + [(t, "de") for t in first])
+    assert (learned.languages["germanic"].weights == language.fit(once, per_language=2).languages["germanic"].weights).all()
