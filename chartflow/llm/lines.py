@@ -1,6 +1,7 @@
-"""Removing text that repeats across documents, by windows of three lines.
+"""Removing text that repeats across documents, by windows of lines.
 
-Every three consecutive lines are hashed. Of a window that occurs more than
+Every three consecutive lines are hashed, and so are one or two lines of more
+than fifty words, and a whole text of fewer than three lines. Of a window that occurs more than
 once, the first occurrence stays (in order of document id, then position); the
 lines that later occurrences cover are removed.
 """
@@ -18,18 +19,21 @@ from pyspark.sql import functions as F
 from chartflow.llm.common import map_batches, stored
 
 WIDTH = 3
+MANY_WORDS = 50  # fewer lines with more words than this are a window too
 DIGEST = np.dtype([("high", "<i8"), ("low", "<i8")])
 
 
-def line_windows(text: str | None) -> tuple[list[str], list[int], np.ndarray]:
-    """The text's lines, the places of those that aren't blank, and a hash of every window of these."""
+def line_windows(text: str | None) -> tuple[list[str], list[int], list[tuple[int, int]], np.ndarray]:
+    """The text's lines, the places of those that aren't blank, and the windows of these: first and end, and a hash of each."""
     lines = (text or "").split("\n")
     full = [(i, s) for i, line in enumerate(lines) if (s := line.strip())]
     own = [s for _, s in full]
-    digests = b"".join(
-        xxhash.xxh3_128_digest("\n".join(own[i : i + WIDTH]).encode("utf-8", "replace")) for i in range(len(own) - WIDTH + 1)
-    )
-    return lines, [i for i, _ in full], np.frombuffer(digests, DIGEST)
+    spans = [(i, i + WIDTH) for i in range(len(own) - WIDTH + 1)] or [(0, len(own))] * bool(own)
+    words = np.cumsum([0, *(len(s.split()) for s in own)]).tolist()
+    for width in range(1, min(WIDTH, len(own))):
+        spans += [(i, i + width) for i in range(len(own) - width + 1) if words[i + width] - words[i] > MANY_WORDS]
+    digests = b"".join(xxhash.xxh3_128_digest("\n".join(own[i:j]).encode("utf-8", "replace")) for i, j in spans)
+    return lines, [i for i, _ in full], spans, np.frombuffer(digests, DIGEST)
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
@@ -37,7 +41,7 @@ def occurrences(docs: DataFrame) -> DataFrame:
 
     def hashed(batch) -> Iterator[dict]:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-            windows = np.unique(line_windows(text.as_py())[2])
+            windows = np.unique(line_windows(text.as_py())[3])
             if len(windows):
                 yield {"doc_id": [doc_id] * len(windows), "high": windows["high"].copy(), "low": windows["low"].copy()}
 
@@ -49,11 +53,11 @@ def remove_repeats(text: str | None, earlier: bytes | None) -> tuple[str | None,
 
     Blank lines go with the line before them.
     """
-    lines, places, windows = line_windows(text)
+    lines, places, spans, windows = line_windows(text)
     known, covered = set(np.frombuffer(earlier or b"", DIGEST).tolist()), np.zeros(len(places) + 1, bool)
-    for i, window in enumerate(windows.tolist()):
+    for (i, j), window in zip(spans, windows.tolist(), strict=True):
         if window in known:
-            covered[i : i + WIDTH] = True
+            covered[i:j] = True
         known.add(window)
     if not covered.any():
         return text, len(places), 0
@@ -65,8 +69,7 @@ def remove_repeats(text: str | None, earlier: bytes | None) -> tuple[str | None,
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (any columns) as a ``row`` struct beside ``text``, ``n_lines`` and ``n_removed``.
 
-    Texts of fewer than three lines that aren't blank hold no window and stay
-    as they are, NULL too. Rows with the same id count as one document: they
+    Blank texts and NULL hold no window and stay as they are. Rows with the same id count as one document: they
     remove nothing from each other. A text may lose all its lines and is then
     empty. Rows without id come after all others.
     """

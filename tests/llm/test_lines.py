@@ -38,3 +38,10 @@ def test_rows_of_one_document_and_without_id(rows):
     assert cleaned(docs) == [(1, text, 3, 0), (1, text, 3, 0), (2, "", 3, 3), (None, "", 3, 3)]
     assert cleaned(docs.where("doc_id IS NULL")) == [(None, text, 3, 0)]
     assert cleaned(docs.limit(0)) == []
+
+
+def test_short_texts_and_long_lines(rows):
+    long, half = " ".join(f"w{i}" for i in range(51)), [" ".join(f"{k}{i}" for i in range(26)) for k in "ab"]
+    texts = [f"{long}\none\n{half[0]}\n{half[1]}", f"two\n{long}\nthree", "\n".join(["four", *half, "five"]), "\n".join(half), "six\nseven", "six\n\nseven", "six", f"{half[0]}\neight"]
+    docs = rows("doc_id long, text string", list(enumerate(texts)))
+    assert [(r[1], r[3]) for r in cleaned(docs)] == [(texts[0], 0), ("two\nthree", 1), ("four\nfive", 2), ("", 2), (texts[4], 0), ("", 2), (texts[6], 0), (texts[7], 0)]
