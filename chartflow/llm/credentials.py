@@ -34,11 +34,13 @@ class CharacterClass:
     needs: tuple[str, ...]
 
 
-# Random text of these alphabets reaches about 3.6 and 4.3 bits a character over such windows; identifiers and
-# long words stay below, or lack one of the kinds of character that random text nearly always has.
+# Random text of these alphabets reaches about 3.6, 4.3 and, in one letter case, 4 bits a character over such windows;
+# identifiers and long words stay below, or lack one of the kinds of character that random text nearly always has.
 CLASSES = (
     CharacterClass("0123456789abcdefABCDEF", 32, 3.2, ("[0-9]", "[a-fA-F]")),
     CharacterClass("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-", 24, 3.9, ("[0-9]", "[A-Z]", "[a-z]")),
+    CharacterClass("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 24, 3.6, ("[0-9]", "[A-Z]")),
+    CharacterClass("0123456789abcdefghijklmnopqrstuvwxyz", 24, 3.6, ("[0-9]", "[a-z]")),
 )
 
 
