@@ -42,15 +42,17 @@ def _re_host(host: str) -> str:
 
 
 def slim_html(c: Column | str = "html") -> Column:
-    """Page HTML without ``<img>`` tags, removed on the JVM before pages go to Python.
+    """Page HTML without plain ``<img>`` tags, removed on the JVM before pages go to Python.
 
     Images are void elements with no text; their long signed links are a
     large share of page bytes, so dropping them cuts Arrow transfer and parse
-    time without changing any extracted field.
+    time without changing any extracted field. Only tags of well-formed
+    attributes go, since a stray quote or ``<`` may belong to the page's text
+    or to another tag; the parser reads the others.
     """
     h = F.col(c) if isinstance(c, str) else c
-    # A quoted attribute value may hold ">".
-    return F.regexp_replace(h, r"""(?i)<img\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""", "")
+    attribute = r"""\s++[a-z][a-z0-9_:-]*+(?:="[^"<>]*+"|='[^'<>]*+'|=[^\s"'<>=`]++)?+"""
+    return F.regexp_replace(h, rf"(?i)<img(?:{attribute})*+\s*+/?+>", "")
 
 
 def successful(pages: DataFrame) -> Column:
@@ -119,35 +121,27 @@ _CHART_SCHEMA = (
 )
 
 
+_CHART_CELLS = ["rank", "money", "release_link", "day_change", "week_change"]
+
+
+def _chart_cells(root) -> Iterator[tuple]:
+    """``(row_no, *_CHART_CELLS)`` of every table row after the page's first; None where a cell is absent."""
+    for row_no, tr in enumerate(root.find_all("tr")[1:], start=1):
+        release = tr.find("td", "mojo-field-type-release")
+        link = release.find("a") if release is not None else None
+        changes = tr.find_all("td", "mojo-field-type-percent_delta")[:2]
+        cells = [tr.find("td", "mojo-header-column"), tr.find("td", "mojo-field-type-money"), *changes, None, None]
+        rank, money, day, week = (el.text() if el is not None else None for el in cells[:4])
+        yield row_no, rank, money, link.attrs.get("href") if link is not None else None, day, week
+
+
 def _parse_chart_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     from chartflow.operators.html_fields import parse
 
     for batch in batches:
-        out = []
-        for url, fetch_id, html in zip(batch["url"], batch["fetch_id"], batch["html"]):
-            rows = parse(html).find_all("tr")[1:]
-            for i, tr in enumerate(rows, start=1):
-                rank = tr.find("td", "mojo-header-column")
-                money = tr.find("td", "mojo-field-type-money")
-                release = tr.find("td", "mojo-field-type-release")
-                link = release.find("a") if release is not None else None
-                pct = tr.find_all("td", "mojo-field-type-percent_delta")
-                out.append(
-                    (
-                        url,
-                        fetch_id,
-                        i,
-                        rank.text() if rank is not None else None,
-                        money.text() if money is not None else None,
-                        link.attrs.get("href") if link is not None else None,
-                        pct[0].text() if len(pct) > 0 else None,
-                        pct[1].text() if len(pct) > 1 else None,
-                    )
-                )
-        yield pd.DataFrame(
-            out,
-            columns=["url", "fetch_id", "row_no", "rank", "money", "release_link", "day_change", "week_change"],
-        )
+        pages = zip(batch["url"], batch["fetch_id"], batch["html"])
+        out = [(url, fetch_id, *row) for url, fetch_id, html in pages for row in _chart_cells(parse(html))]
+        yield pd.DataFrame(out, columns=["url", "fetch_id", "row_no", *_CHART_CELLS])
 
 
 def _parse_release_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -417,7 +411,8 @@ def chart_revisions(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
 
     Rows of the two fetches are paired by release link. Links carry a
     tracking query that changes from fetch to fetch, so the pairing key (and
-    the ``release_link`` returned) is the link with its query removed.
+    the ``release_link`` returned) is the link with its query removed. Of
+    several rows of one fetch with the same key the first counts.
     """
     charts = pages.where(chart_url_filter(host))
     ok = successful(charts)
@@ -436,17 +431,15 @@ def chart_revisions(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
     )
     rows = chart_page_rows(both.select("url", "fetch_id", "html"))
     which = both.select("url", "fetch_id", "which")
-    rows = rows.where(~F.col("missing_cell")).join(which, ["url", "fetch_id"]).select(
-        "url",
-        "which",
-        F.regexp_replace("release_link", r"[?#].*$", "").alias("release_link"),
-        drop_currency_symbol("money").alias("revenue"),
+    rows = rows.where(~F.col("missing_cell")).join(which, ["url", "fetch_id"])
+    row = F.struct("row_no", drop_currency_symbol("money").alias("revenue"))
+    first_of = lambda fetch: F.min(F.when(F.col("which") == fetch, row))
+    paired = rows.groupBy("url", F.regexp_replace("release_link", r"(?s)\?.*$", "").alias("release_link")).agg(
+        first_of("first").alias("first"), first_of("latest").alias("latest")
     )
-    first = rows.where(F.col("which") == "first").select("url", "release_link", F.col("revenue").alias("first_revenue"))
-    latest = rows.where(F.col("which") == "latest").select(
-        "url", "release_link", F.col("revenue").alias("latest_revenue")
+    paired = paired.where("first IS NOT NULL AND latest IS NOT NULL").select(
+        "url", "release_link", F.col("first.revenue").alias("first_revenue"), F.col("latest.revenue").alias("latest_revenue")
     )
-    paired = first.join(latest, ["url", "release_link"], "inner")
     return paired.where(~F.col("first_revenue").eqNullSafe(F.col("latest_revenue")))
 
 
@@ -464,18 +457,8 @@ def _page_fields_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         for url, kind, html in zip(batch["url"], batch["kind"], batch["html"]):
             root = parse(html)
             if kind == "chart":
-                for i, tr in enumerate(root.find_all("tr")[1:], start=1):
-                    release = tr.find("td", "mojo-field-type-release")
-                    link = release.find("a") if release is not None else None
-                    pct = tr.find_all("td", "mojo-field-type-percent_delta")
-                    values = {
-                        "rank": text_or_none(tr.find("td", "mojo-header-column")),
-                        "money": text_or_none(tr.find("td", "mojo-field-type-money")),
-                        "release_link": link.attrs.get("href") if link is not None else None,
-                        "day_change": pct[0].text() if len(pct) > 0 else None,
-                        "week_change": pct[1].text() if len(pct) > 1 else None,
-                    }
-                    out.extend((url, kind, i, f, v) for f, v in values.items())
+                for row_no, *cells in _chart_cells(root):
+                    out.extend((url, kind, row_no, f, v) for f, v in zip(_CHART_CELLS, cells))
             elif kind == "release":
                 box = root.find("div", "a-box-inner")
                 link = box.find("a", "a-link-normal") if box is not None else None

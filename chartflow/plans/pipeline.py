@@ -57,20 +57,11 @@ def silver_incremental_refresh(wh: Warehouse, landing_facts: DataFrame, since: d
     """Replace silver facts date by date for every landing date after ``since``.
 
     Only the refreshed dates' partitions are overwritten (dynamic partition
-    overwrite); other dates stay as stored. A stored date whose landing rows
-    are now all dropped has no partition to put in its place: then the table
-    is rebuilt without it. Returns the refreshed silver rows.
+    overwrite); other dates stay as stored. A date whose landing rows are all
+    dropped is left empty. Returns the refreshed silver rows.
     """
     landed = zones.after_marker(landing_facts, since)
-    fresh, dates = cleaning.clean_revenue(landed), landed.select("crawled_date").distinct()
-    stored = zones.after_marker(wh.silver_facts.read(), since).select("crawled_date").distinct()
-    emptied = stored.join(dates, "crawled_date").join(fresh, "crawled_date", "left_anti")
-    if emptied.isEmpty():
-        wh.silver_facts.replace_partitions(fresh)
-    else:
-        # One row per calendar day: a bounded broadcast.
-        kept = wh.silver_facts.read().join(F.broadcast(dates), "crawled_date", "left_anti")
-        wh.silver_facts.overwrite(kept.unionByName(fresh))
+    wh.silver_facts.replace_partitions(cleaning.clean_revenue(landed), landed.select("crawled_date"))
     return zones.after_marker(wh.silver_facts.read(), since)
 
 

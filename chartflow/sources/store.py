@@ -135,13 +135,24 @@ class RebuiltTable(AppendTable):
 
     Appends and replaced partitions go to the current version. A rebuild
     becomes current when its commit completes; if it fails, or while it runs,
-    readers see the version before.
+    readers see the version before. Rows always have the column ``required``:
+    a partition emptied by a replacement is stored as one row without it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: str):
-        self.root = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: str, required: str):
+        self.root, self.required = path.rstrip("/"), required
         super().__init__(spark, self.root, schema, partition_by)
 
+    def read(self) -> DataFrame:
+        return super().read().where(F.col(self.required).isNotNull())
+
+    def replace_partitions(self, df: DataFrame, partitions: DataFrame | None = None) -> None:
+        """Replace the partitions present in ``df``, and empty those listed in ``partitions`` that ``df`` lacks."""
+        if partitions is not None:
+            emptied = partitions.select(self.partition_by).distinct().join(df, self.partition_by, "left_anti")
+            df = df.unionByName(emptied, allowMissingColumns=True)
+        super().replace_partitions(df)
+
     @property
     def path(self) -> str:
         done = [v for v, ok in _versions(self.spark, self.root) if ok]

@@ -74,7 +74,7 @@ class Warehouse:
     # silver
     @property
     def silver_facts(self) -> RebuiltTable:
-        return RebuiltTable(self.spark, self._p("silver", "movie_revenue"), schemas.SILVER_FACTS, "crawled_date")
+        return RebuiltTable(self.spark, self._p("silver", "movie_revenue"), schemas.SILVER_FACTS, "crawled_date", required="id")
 
     @property
     def silver_details(self) -> SnapshotTable:

@@ -155,6 +155,14 @@ def test_chart_revisions(pages):
     assert got == [(f"{CHART}/date/2023-11-18/?page=1", "/release/rl1/", "1", "1,234")]
 
 
+def test_chart_revisions_compare_the_first_row_of_a_release(spark):
+    url = f"{CHART}/date/2023-11-18/?page=1"
+    page = lambda *money: chart_page([chart_row(str(i), m, "rl1", "-", "-") for i, m in enumerate(money)])
+    fetches = [(1, url, T0, 200, page("$5", "$6")), (2, url, T0 + dt.timedelta(1), 200, page("$7", "$8"))]
+    got = X.chart_revisions(spark.createDataFrame(fetches, schemas.CRAWL_PAGES)).collect()
+    assert [tuple(r) for r in got] == [(url, "/release/rl1/", "5", "7")]
+
+
 def test_page_requests_and_coverage(spark, pages):
     facts = spark.createDataFrame([("tt0000009", 1, "5", "-", "-", dt.date(2023, 11, 18))], schemas.RAW_FACTS)
     req = X.page_requests(pages, facts, "2023-11-18", "2023-11-19")

@@ -17,7 +17,7 @@ from chartflow.plans.landing import dimension_upsert, load_batches
 from chartflow.sources.store import BucketedTable, RebuiltTable
 from chartflow.sources.warehouse import Warehouse
 from tests.helpers import details_df, facts_df, rows_set
-from tests.test_extraction import pages  # the made-up crawl shared with the extraction tests
+from tests.test_extraction import CHART, TITLES, chart_page, chart_row, faq_page, pages, release_page  # a made-up crawl and its parts
 from tests.test_plans import executed
 from tests.test_streaming import batch_rows
 
@@ -44,8 +44,37 @@ def test_unknown_declarations_are_skipped():
     assert [td.text() for td in root.find_all("td")] == ["1", "2"]
 
 
-def test_image_tags_end_outside_quotes(spark):
-    page = spark.createDataFrame([("<td><img alt=\"a > b\" src='>'>$5<IMG src=x></td><image>",)], "html string")
+IMAGES = [
+    "<img alt=Schindler's>",
+    "<img alt=5'10\">",
+    "<img alt='it's'>",
+    '<img alt="5" tall">',
+    '<img alt="a > b" src=\'>\'>',
+    '<img src=x?a="b>',
+    "<img/alt='x>y'/>",
+    '<IMG src="https://img.example.net/a.jpg?sig=1&e=2" alt="" hidden width=5 />',
+]
+
+
+@pytest.mark.parametrize("image", IMAGES)
+def test_images_hide_no_text_of_their_page(spark, image):
+    chart, release, faq = f"{CHART}/date/2023-11-18/?page=1", f"{CHART}/release/rl1/", f"{TITLES}/title/tt1/faq/"
+    row = chart_row("1", "$5", "rl1", "-", "+1%").replace("</td>", f"{image}</td>")
+    body = {
+        chart: chart_page([row, chart_row("2", "$6", "rl2's", "-", "-")]),
+        release: release_page("tt0000001").replace("<h1>", f"{image}<h1>"),
+        faq: faq_page("It", {"genre": (f"Genre?{image}", "Drama"), "budget": ("What's the budget?", '$5 "million"')}),
+    }
+    fetches = [(i, url, dt.datetime(2023, 11, 20), 200, html) for i, (url, html) in enumerate(body.items())]
+    pages = spark.createDataFrame(fetches, schemas.CRAWL_PAGES)
+    assert sorted((r["rank"], r["revenue"]) for r in extraction.extract_chart_rows(pages).collect()) == [("1", "5"), ("2", "6")]
+    assert [r["id"] for r in extraction.extract_title_id(pages).collect()] == ["tt0000001"]
+    details = extraction.extract_title_details(pages).first()
+    assert (details["title"], details["genre"], details["budget"]) == ("It", "Drama", '$5 "million"')
+
+
+def test_plain_images_are_dropped_before_parsing(spark):
+    page = spark.createDataFrame([(f"<td>{IMAGES[-1]}$5<img src=x></td><image>",)], "html string")
     assert page.select(extraction.slim_html("html")).first()[0] == "<td>$5</td><image>"
 
 
@@ -61,7 +90,7 @@ def test_upserts_keep_the_stored_number_of_buckets(spark, work_dir):
 
 
 def test_failed_rebuild_leaves_the_table_readable(spark, work_dir):
-    table = RebuiltTable(spark, f"{work_dir}/facts", schemas.SILVER_FACTS, "crawled_date")
+    table = RebuiltTable(spark, f"{work_dir}/facts", schemas.SILVER_FACTS, "crawled_date", required="id")
     rows = facts_df(spark, [("a", 1, 5.0, 0.0, 0.0, "2023-10-01"), ("b", 2, 6.0, 0.0, 0.0, "2023-10-02")])
     table.overwrite(rows)
     with pytest.raises(PySparkException):
@@ -82,6 +111,17 @@ def test_silver_refresh_clears_dates_without_clean_rows(spark, work_dir):
     after = pipeline.silver_incremental_refresh(wh, landed("unreadable"), DAY)
     assert [r.crawled_date for r in after.collect()] == [DAY + dt.timedelta(2)]
     assert wh.silver_facts.read().count() == 2
+    assert pipeline.silver_incremental_refresh(wh, landed("-"), DAY).count() == 2
+
+
+def test_silver_refresh_writes_no_other_date(spark, work_dir):
+    wh, later = Warehouse(spark, work_dir), DAY + dt.timedelta(1)
+    landed = lambda revenue: spark.createDataFrame([("a", 1, "5", "-", "-", DAY), ("a", 1, revenue, "-", "-", later)], schemas.RAW_FACTS)
+    pipeline.silver_incremental_refresh(wh, landed("5"), None)
+    files = lambda: {r[0] for r in wh.silver_facts.read().where(F.col("crawled_date") == DAY).select(F.input_file_name()).collect()}
+    before = files()
+    pipeline.silver_incremental_refresh(wh, landed("unreadable"), DAY)
+    assert files() == before and wh.silver_facts.read().count() == 1
 
 
 def test_no_rank_window_without_details(spark):
