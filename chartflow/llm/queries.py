@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartflow.llm import contamination, credentials, embeddings, jaccard, language, lines, packing, perplexity, quality
+from chartflow.llm import contamination, credentials, divergence, embeddings, jaccard, language, lines, online_packing, packing, perplexity, quality
 from chartflow.llm.common import fold, prepare, table
 
 
@@ -58,9 +58,23 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens placed in sequences of at most 4096; the tokenizer is in ``TOKENIZER_DIR``."""
-    return packing.pack(table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack(table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def packed_in_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens placed in sequences of 2048 as the documents are read; the tokenizer is in ``TOKENIZER_DIR``."""
+    return online_packing.pack_online(table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the wording of every source differs from the others of its language, and by which terms."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"))
 
 
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
