@@ -24,7 +24,7 @@ COUNTS = {"lang": "string", "source": "string", "term": "binary", "count": "long
 PAIRS = {"lang": "string", "source": "string", "item": "string", "value": "long"}
 HELD_TERMS = 1_000_000  # counted in a task before they are handed on
 MATRIX = 2_000_000  # shares compared at a time
-BUCKET = 1_000_000  # counts
+BUCKET = 100_000  # counts compared in a task
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
