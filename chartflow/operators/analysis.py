@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from chartflow.functions.text import parse_amount
 from chartflow.operators import batches as B
 from chartflow.operators import cleaning, extraction, report
+from chartflow.schemas import FACT_KEY
 
+FACT_TEXTS = ["rank", "revenue", "gross_change_per_day", "gross_change_per_week"]
 DETAIL_TEXTS = ["title", "duration", "rating", "director", "budget", "worldwide_gross", "genre"]
 
 
@@ -78,27 +80,51 @@ def title_detail_history(batches: DataFrame) -> DataFrame:
     )
 
 
-def source_reconciliation(pages: DataFrame, batches: DataFrame, landed: DataFrame) -> DataFrame:
-    """Chart facts that a source lacks or gives other revenue for, on dates that two or more sources cover.
+def sourced_facts(pages: DataFrame, batches: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every chart fact as each ``source`` has it, with when it was ``seen`` there.
 
-    The sources are the fetched pages as a load would read them, the delivered
-    batches (the last record of a fact counts) and the landing facts.
+    The sources are the fetched pages as a load would read them (``page``), the
+    delivered batches (``batch``; the last record of a fact counts) and the
+    landing facts (``landing``), whose time is not known.
     """
-    loadable = extraction.loadable_facts(
-        extraction.classify_chart_rows(extraction.latest_chart_rows(pages), extraction.release_page_ids(pages))
-    )
-    key = ["crawled_date", "id"]
-    last = F.max(F.struct("arrived_at", "batch_id", "position", "revenue"))["revenue"].alias("revenue")
-    delivered = B.revenue_records(batches).where("crawled_date IS NOT NULL AND id IS NOT NULL").groupBy(*key).agg(last)
-    sources = {"page": loadable, "batch": delivered, "landing": landed}
-    rows = [df.select(*key, F.lit(name).alias("source"), parse_amount("revenue").alias("amount")) for name, df in sources.items()]
-    every = reduce(DataFrame.unionByName, rows)
+    rows = extraction.classify_chart_rows(extraction.latest_chart_rows(pages), extraction.release_page_ids(pages))
+    fetched = pages.where(extraction.chart_url_filter()).select("fetch_id", F.col("fetched_at").alias("seen"))
+    loadable = extraction.loadable_facts(rows, "fetch_id").join(fetched, "fetch_id")
+    record = F.struct("arrived_at", "batch_id", "position", F.struct(*FACT_TEXTS).alias("texts"))
+    records = B.revenue_records(batches).where("crawled_date IS NOT NULL AND id IS NOT NULL")
+    delivered = records.groupBy(*FACT_KEY).agg(F.max(record).alias("last")).select(*FACT_KEY, "last.texts.*", F.col("last.arrived_at").alias("seen"))
+    sources = {"page": loadable, "batch": delivered, "landing": landed.withColumn("seen", F.lit(None).cast("timestamp_ntz"))}
+    return reduce(DataFrame.unionByName, (df.select(F.lit(name).alias("source"), *FACT_KEY, *FACT_TEXTS, "seen") for name, df in sources.items()))
+
+
+def latest_facts(pages: DataFrame, batches: DataFrame, landed: DataFrame) -> DataFrame:
+    """Each chart fact as the source that saw it last has it; landing facts come before the others, and at a tie pages win."""
+    last = F.max(F.struct("seen", (F.col("source") == "page").alias("of_page"), F.struct(*FACT_TEXTS).alias("texts")))
+    return sourced_facts(pages, batches, landed).groupBy(*FACT_KEY).agg(last.alias("last")).select(*FACT_KEY, "last.texts.*")
+
+
+def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Report rows that only one of two reports has, or whose figures differ, with the figures of both."""
+    figures = {"rank_change": "rank_change", "revenue": "weekly_gross_revenue", "gross_change": "gross_change_per_week"}
+    side = lambda df, which: df.select("week", "id", F.lit(True).alias(f"in_{which}"), F.col("title").alias(f"{which}_title"), *(F.col(c).alias(f"{which}_{n}") for n, c in figures.items()))
+    both = side(old, "old").join(side(new, "new"), ["week", "id"], "full")
+    same = lambda n: F.col(f"old_{n}").eqNullSafe(F.col(f"new_{n}"))
+    same_revenue = F.coalesce(F.abs(F.col("old_revenue") - F.col("new_revenue")) < 0.005, same("revenue"))
+    unchanged = F.coalesce(F.col("in_old") & F.col("in_new"), F.lit(False)) & same("rank_change") & same_revenue & same("gross_change")
+    return both.where(~unchanged).select("week", "id", F.coalesce("new_title", "old_title").alias("title"), *(f"{which}_{n}" for n in figures for which in ("old", "new")))
+
+
+def source_reconciliation(pages: DataFrame, batches: DataFrame, landed: DataFrame) -> DataFrame:
+    """Chart facts that one of :func:`sourced_facts` lacks or gives other revenue for, on dates that two or more of them cover."""
+    key, sources = FACT_KEY, ("page", "batch", "landing")
+    every = sourced_facts(pages, batches, landed).withColumn("amount", parse_amount("revenue"))
     has = {name: F.coalesce(F.max(F.col("source") == name), F.lit(False)) for name in sources}
     facts = every.groupBy(*key).agg(
         *(has[n].alias(f"in_{n}") for n in sources), *(F.max(F.when(F.col("source") == n, F.col("amount"))).alias(f"{n}_revenue") for n in sources)
     )
+    facts = facts.checkpoint()  # read twice; its pages are parsed once
     # One row per calendar day: a bounded broadcast.
-    dates = every.groupBy("crawled_date").agg(*(has[n].alias(f"covers_{n}") for n in sources))
+    dates = facts.groupBy("crawled_date").agg(*(F.max(f"in_{n}").alias(f"covers_{n}") for n in sources))
     facts = facts.join(F.broadcast(dates), "crawled_date")
     covering = sum((F.col(f"covers_{n}").cast("int") for n in sources), F.lit(0))
     lacking = [F.col(f"covers_{n}") & ~F.col(f"in_{n}") for n in sources]

@@ -149,11 +149,11 @@ def _parse_release_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
 
     for batch in batches:
         out = []
-        for url, html in zip(batch["url"], batch["html"]):
+        for url, fetch_id, html in zip(batch["url"], batch["fetch_id"], batch["html"]):
             box = parse(html).find("div", "a-box-inner")
             link = box.find("a", "a-link-normal") if box is not None else None
-            out.append((url, link.attrs.get("href") if link is not None else None))
-        yield pd.DataFrame(out, columns=["url", "href"])
+            out.append((url, fetch_id, link.attrs.get("href") if link is not None else None))
+        yield pd.DataFrame(out, columns=["url", "fetch_id", "href"])
 
 
 def _parse_faq_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,15 +161,15 @@ def _parse_faq_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 
     for batch in batches:
         out = []
-        for url, html in zip(batch["url"], batch["html"]):
+        for url, fetch_id, html in zip(batch["url"], batch["fetch_id"], batch["html"]):
             root = parse(html)
             title = root.find("h2", data_testid="subtitle")
-            row = [url, title.text() if title is not None else None]
+            row = [url, fetch_id, title.text() if title is not None else None]
             for _, li_id in FAQ_FIELDS:
                 el = root.find("li", id=li_id)
                 row.append(el.text() if el is not None else None)
             out.append(tuple(row))
-        yield pd.DataFrame(out, columns=["url", "title"] + [f for f, _ in FAQ_FIELDS])
+        yield pd.DataFrame(out, columns=["url", "fetch_id", "title"] + [f for f, _ in FAQ_FIELDS])
 
 
 def chart_page_rows(chart_pages: DataFrame) -> DataFrame:
@@ -193,11 +193,10 @@ def latest_chart_rows(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
     return chart_page_rows(_latest(pages, chart_url_filter(host)))
 
 
-def extract_chart_rows(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
-    """Loadable chart rows: rank, revenue (money minus its first character), link, both changes."""
-    rows = latest_chart_rows(pages, host).where(~F.col("missing_cell"))
-    return rows.select(
-        "url",
+def loadable_cells(rows: DataFrame, *keys: str) -> DataFrame:
+    """Of :func:`chart_page_rows`, those with every cell: rank, revenue (money minus its first character), link, both changes."""
+    return rows.where(~F.col("missing_cell")).select(
+        *keys,
         "chart_date",
         "row_no",
         "rank",
@@ -208,13 +207,23 @@ def extract_chart_rows(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
     )
 
 
-def release_page_ids(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
-    """Every latest release page with its title link and id (NULL when there is none)."""
-    latest = _latest(pages, release_url_filter(host))
-    ship_package(pages.sparkSession)
-    parsed = latest.select("url", slim_html().alias("html")).mapInPandas(_parse_release_batches, "url string, href string")
+def extract_chart_rows(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
+    """Loadable rows of the latest fetch of every chart page."""
+    return loadable_cells(latest_chart_rows(pages, host), "url")
+
+
+def release_title_ids(release_pages: DataFrame) -> DataFrame:
+    """The title id of every given release page (NULL when it has none)."""
+    ship_package(release_pages.sparkSession)
+    slim = release_pages.select("url", "fetch_id", slim_html().alias("html"))
     seg = url_segment("href")
-    return parsed.select("url", F.when(seg != "", seg).alias("id"))
+    parsed = slim.mapInPandas(_parse_release_batches, "url string, fetch_id bigint, href string")
+    return parsed.select("url", "fetch_id", F.when(seg != "", seg).alias("id"))
+
+
+def release_page_ids(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
+    """Every latest release page with its title id (NULL when there is none)."""
+    return release_title_ids(_latest(pages, release_url_filter(host))).select("url", "id")
 
 
 def extract_title_id(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
@@ -222,20 +231,25 @@ def extract_title_id(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
     return release_page_ids(pages, host).where(F.col("id").isNotNull())
 
 
-def extract_title_details(pages: DataFrame, host: str = TITLE_HOST) -> DataFrame:
-    """Title and six answers of each latest FAQ page; an absent element gives the text ``null``."""
-    latest = _latest(pages, faq_url_filter(host))
-    ship_package(pages.sparkSession)
-    schema = "url string, title string, " + ", ".join(f"{f} string" for f, _ in FAQ_FIELDS)
-    parsed = latest.select("url", slim_html().alias("html")).mapInPandas(_parse_faq_batches, schema)
+def faq_page_details(faq_pages: DataFrame) -> DataFrame:
+    """``fetch_id``, title id, title and six answers of every given FAQ page; an absent element gives the text ``null``."""
+    ship_package(faq_pages.sparkSession)
+    schema = "url string, fetch_id bigint, title string, " + ", ".join(f"{f} string" for f, _ in FAQ_FIELDS)
+    parsed = faq_pages.select("url", "fetch_id", slim_html().alias("html")).mapInPandas(_parse_faq_batches, schema)
     null_text = F.lit("null")
     return parsed.select(
+        "fetch_id",
         faq_id_of("url").alias("id"),
         F.coalesce(F.translate("title", "'", ""), null_text).alias("title"),
         *[F.coalesce(answer_text(f), null_text).alias(f) for f, _ in FAQ_FIELDS],
     )
 
 
+def extract_title_details(pages: DataFrame, host: str = TITLE_HOST) -> DataFrame:
+    """Title and six answers of each latest FAQ page; an absent element gives the text ``null``."""
+    return faq_page_details(_latest(pages, faq_url_filter(host))).drop("fetch_id")
+
+
 def _rank_int(c: Column) -> Column:
     digits = F.regexp_extract(c, r"^\s*([+-]?[0-9]+)\s*$", 1)
     return F.when(digits != "", digits.try_cast("int"))
@@ -316,9 +330,10 @@ def chart_rejects(pages: DataFrame, host: str = CHART_HOST) -> DataFrame:
     return rows.where(F.col("reason").isNotNull()).select("url", "row_no", "reason")
 
 
-def loadable_facts(classified: DataFrame) -> DataFrame:
-    """Landing fact rows from classified chart rows that have no reject reason."""
+def loadable_facts(classified: DataFrame, *more: str) -> DataFrame:
+    """Landing fact rows from classified chart rows that have no reject reason, with ``more`` of their columns."""
     return classified.where(F.col("reason").isNull()).select(
+        *more,
         "id",
         _rank_int(F.col("rank")).alias("rank"),
         drop_currency_symbol("money").alias("revenue"),

@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartflow.operators import cleaning, report, validation
+from chartflow.operators import analysis, cleaning, report, validation
 from chartflow.sources import zones
 from chartflow.sources.warehouse import Warehouse
 
@@ -155,3 +155,15 @@ def replay_weekly_runs(wh: Warehouse, facts: DataFrame, details: DataFrame) -> D
             break
         k += 1
     return wh.report.read().where(F.col("week") > F.lit(base_week))
+
+
+def restate_report(wh: Warehouse, latest_facts: DataFrame) -> DataFrame:
+    """Write the weekly report as the latest known facts give it, and list the rows that differ from the landed facts' report.
+
+    Both reports use the landed details and count weeks from the oldest landed fact.
+    """
+    landed = wh.landing_facts.read()
+    first_day, details = landed.agg(F.min("crawled_date")).first()[0], cleaning.clean_details(wh.landing_details.read())
+    history = lambda facts: report.weekly_history(cleaning.clean_revenue(facts), details, first_day)
+    wh.restated_report.write(history(latest_facts))
+    return analysis.report_changes(history(landed), wh.restated_report.read())

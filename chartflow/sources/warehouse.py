@@ -86,6 +86,10 @@ class Warehouse:
         return AppendTable(self.spark, self._p("gold", "weekly_movie_report"), schemas.REPORT, "week")
 
     # bookkeeping
+    @property
+    def restated_report(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, self._p("gold", "restated_movie_report"), schemas.REPORT)
+
     @property
     def quarantine(self) -> AppendTable:
         return AppendTable(self.spark, self._p("quarantine", "rejects"), QUARANTINE, "load_date")

@@ -9,7 +9,10 @@ import pytest
 
 from chartflow import schemas
 from chartflow.jobs import analysis, core, loads
-from chartflow.operators.analysis import title_detail_history
+from chartflow.operators import cleaning, extraction, report
+from chartflow.operators.analysis import latest_facts, title_detail_history
+from chartflow.plans import pipeline
+from chartflow.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -102,3 +105,57 @@ def test_crawl_to_report_appends_the_next_week(spark, data_dir):
     newest = spark.read.parquet(f"{data_dir}/weekly_movie_report.parquet").agg({"week": "max"}).first()[0]
     assert rows.columns == [f.name for f in schemas.REPORT.fields]
     assert {r.week for r in rows.collect()} == {newest + 1}
+
+
+@pytest.mark.parametrize("folder, least", [("sf0.1", 10), ("odd", 0)])
+def test_restatement_equals_comparing_both_reports(spark, folder, least):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    read = lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet")
+    texts = ("rank", "revenue", "gross_change_per_day", "gross_change_per_week")
+    latest = {(r.crawled_date, r.id): tuple(r[t] for t in texts) for r in read("movie_revenue").collect()}
+    seen = {}
+    for b in sorted(read("chart_batches").where("kind = 'revenue'").collect(), key=lambda b: (b.arrived_at, b.batch_id)):
+        try:
+            records = ast.literal_eval(b.payload)
+        except (ValueError, SyntaxError):
+            continue
+        for r in records:
+            key = dt.date.fromisoformat(r["crawled_date"]), r["id"]
+            latest[key], seen[key] = (int(r["rank"]), *(r[t] for t in texts[1:])), b.arrived_at
+    fetched = {r.url: r.fetched_at for r in extraction.latest_page_fetch(read("crawl_pages")).collect()}
+    ids = {r.url: r.id for r in loads.extract_title_id(spark, data_dir).collect()}
+    rows = defaultdict(list)
+    for r in loads.extract_chart_rows(spark, data_dir).collect():
+        if (title := ids.get(extraction.CHART_HOST + r.release_link.split("?")[0])) is not None:
+            rows[r.chart_date, title].append((fetched[r.url], (int(r["rank"]), *(r[t] for t in texts[1:]))))
+    for key, own in rows.items():
+        if len(own) == 1 and own[0][0] >= seen.get(key, own[0][0]):
+            latest[key] = own[0][1]
+    wh = analysis.landed_crawl(spark, data_dir, "landed")
+    landed, details = wh.landing_facts.read(), cleaning.clean_details(wh.landing_details.read())
+    restated = spark.createDataFrame([(i, *values, day) for (day, i), values in latest.items()], schemas.RAW_FACTS)
+    first = min(r.crawled_date for r in landed.collect())
+    figures = lambda r: (r.rank_change, round(r.weekly_gross_revenue, 2), r.gross_change_per_week)
+    reports = [{(r.week, r.id): figures(r) for r in report.weekly_history(cleaning.clean_revenue(f), details, first).collect()} for f in (landed, restated)]
+    want = {k: tuple(r.get(k) for r in reports) for k in reports[0].keys() | reports[1].keys() if reports[0].get(k) != reports[1].get(k)}
+    side = lambda r, which: None if r[f"{which}_revenue"] is None else (r[f"{which}_rank_change"], round(r[f"{which}_revenue"], 2), r[f"{which}_gross_change"])
+    got = {(r.week, r.id): (side(r, "old"), side(r, "new")) for r in analysis.report_restatement(spark, data_dir).collect()}
+    assert got == want and len(got) >= least
+
+
+def test_agreeing_sources_change_nothing(spark, work_dir):
+    """One title charted for a week, in the landing facts and, later, in a batch delivered twice."""
+    facts = [("a", 1, "1,000", "-", "-", dt.date(2023, 10, d)) for d in range(1, 8)]
+    names = [f.name for f in schemas.RAW_FACTS.fields]
+    payload = lambda rows: str([{n: str(v) for n, v in zip(names, f)} for f in rows])
+    batch = lambda n, rows: (n, "revenue", dt.date(2023, 10, 7), dt.datetime(2023, 10, 9, n), payload(rows))
+    details = spark.createDataFrame([("a", "A", "1h", "7.3", "Pat", "$5 million", "$9 million", "Drama", dt.date(2023, 10, 7))], schemas.RAW_DETAILS)
+    landed = spark.createDataFrame(facts, schemas.RAW_FACTS)
+    wh = Warehouse(spark, work_dir, stored_facts=landed)
+    wh.landing_details.write(details)
+    none = spark.createDataFrame([], schemas.CRAWL_PAGES)
+    changes = lambda *batches: pipeline.restate_report(wh, latest_facts(none, spark.createDataFrame(batches, schemas.CHART_BATCHES), landed)).collect()
+    assert changes(batch(1, facts), batch(1, facts)) == []
+    (row,) = changes(batch(1, facts), batch(2, [("a", 3, "2,000", "-", "-", dt.date(2023, 10, 7))]))
+    assert tuple(row) == (1, "a", "A", 0, -2, 7000.0, 8000.0, 0.0, 0.0)
+    assert wh.restated_report.read().first()["weekly_gross_revenue"] == 8000.0
