@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -133,10 +135,11 @@ class SecretScanner:
         if not text:
             return [], [], []
         data = text.encode("utf-8", "replace")
-        spans = self.known(text, data)
+        spans = sorted(self.known(text, data))
+        starts, furthest = [s for s, _, _ in spans], [0, *accumulate((e for _, _, e in spans), max)]
         reached = -1
         for start, end in sorted(self.random(text, data)):
-            if end > reached and not any(s <= start and end <= e for s, _, e in spans):
+            if end > reached and end > furthest[bisect_right(starts, start)]:
                 spans.append((start, 3, end))
                 reached = end
         spans.sort()

@@ -7,7 +7,7 @@ within a family each pair of its languages.
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -30,7 +30,6 @@ FAMILIES = {
 }
 UNDETERMINED = "und"
 BITS = 13
-LETTER = re.compile(r"[^\W\d_]")
 # Bytes of ASCII digits, signs and white space become spaces.
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -47,16 +46,25 @@ def features(text: str) -> np.ndarray:
     return np.sqrt(np.bincount(hashed, minlength=1 << BITS) / len(hashed)).astype(np.float32)
 
 
-def train_svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, sweeps: int = 20) -> np.ndarray:
-    """Weights (the bias last) of a linear SVM, by dual coordinate descent; ``y`` is 1 or -1."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    norms, alpha, w = (x * x).sum(axis=1), np.zeros(len(x)), np.zeros(x.shape[1], np.float32)
+def has_letters(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
+def train_svm(rows: list[tuple[np.ndarray, np.ndarray]], y: list[int], cost: float = 10.0, sweeps: int = 20) -> np.ndarray:
+    """Weights (the bias last) of a linear SVM, by dual coordinate descent.
+
+    A row is the places of its features that aren't 0, and their values; ``y`` is 1 or -1.
+    """
+    norms, alpha, w = [1 + v @ v for _, v in rows], [0.0] * len(rows), np.zeros((1 << BITS) + 1, np.float32)
     order = np.random.default_rng(0)
     for _ in range(sweeps):
-        for i in order.permutation(len(x)):
-            new = min(max(alpha[i] - (y[i] * (w @ x[i]) - 1) / norms[i], 0.0), cost)
+        for i in order.permutation(len(rows)).tolist():
+            place, value = rows[i]
+            new = min(max(alpha[i] - (y[i] * float(w[place] @ value + w[-1]) - 1) / norms[i], 0.0), cost)
             if new != alpha[i]:
-                w += np.float32((new - alpha[i]) * y[i]) * x[i]
+                step = np.float32((new - alpha[i]) * y[i])
+                w[place] += step * value
+                w[-1] += step
                 alpha[i] = new
     return w
 
@@ -69,13 +77,15 @@ class OneVersusOne:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, x: np.ndarray, labels: np.ndarray) -> OneVersusOne:
-        classes = sorted(set(labels))
-        rows = []
-        for a, b in combinations(classes, 2):
-            own = (labels == a) | (labels == b)
-            rows.append(train_svm(x[own], np.where(labels[own] == a, 1.0, -1.0)))
-        return cls(classes, np.array(rows, np.float32).reshape(len(rows), x.shape[1] + 1))
+    def fit(cls, labelled: list[tuple[str, tuple[np.ndarray, np.ndarray]]]) -> OneVersusOne:
+        by_class = defaultdict(list)
+        for label, row in labelled:
+            by_class[label].append(row)
+        classes = sorted(by_class)
+        weights = np.zeros((len(classes) * (len(classes) - 1) // 2, (1 << BITS) + 1), np.float32)
+        for own, (a, b) in zip(weights, combinations(classes, 2), strict=True):
+            own[:] = train_svm(by_class[a] + by_class[b], [1] * len(by_class[a]) + [-1] * len(by_class[b]))
+        return cls(classes, weights)
 
     def predict(self, x: np.ndarray) -> tuple[str, float]:
         """The winner and the probability-like score of its narrowest win; ties go to the larger margins."""
@@ -95,7 +105,7 @@ class LanguageModel:
     languages: dict[str, OneVersusOne]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.families or not text or not LETTER.search(text):
+        if not self.families or not has_letters(text):
             return UNDETERMINED, 0.0
         x = features(text)
         family, sure = self.families.predict(x)
@@ -103,17 +113,22 @@ class LanguageModel:
         return language, sure * own
 
 
-def fit(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
-    """Learn from rows of ``text`` and ``lang``, at most ``per_language`` different texts of each language.
+def fit(labelled: DataFrame, per_language: int = 500, most_languages: int = 100, most_texts: int = 20_000) -> LanguageModel:
+    """Learn from rows of ``text`` and ``lang``: the ``most_languages`` with the most different texts.
 
-    The texts are chosen by their hash, so reruns learn the same model. Rows without a language or without a letter teach nothing; with no
-    other rows the model calls every text undetermined.
+    At most ``per_language`` different texts of each language are learned
+    from, and about ``most_texts`` of all, which bounds the memory of Spark's
+    driver. They are chosen by their hash, so reruns learn the same model. Rows
+    without a language or without a letter teach nothing; with no other rows
+    the model calls every text undetermined.
     """
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     key = F.xxhash64("text")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(key).alias("n")).collect()}
+    sizes = rows.groupBy("lang").agg(F.count_distinct(key).alias("n")).orderBy(F.desc("n"), "lang").limit(most_languages)
+    sizes = {r["lang"]: r["n"] for r in sizes.collect()}
     if not sizes:
         return LanguageModel(None, {})
+    per_language = min(per_language, 1 + most_texts // len(sizes))
     # Twice the bound on average, so that a thinned language still fills it; the window then holds few rows.
     share = F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, 2 * per_language / n))])
     rows = rows.withColumn("key", key).where(F.pmod(F.col("key"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
@@ -121,7 +136,7 @@ def fit(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
     def encode(batch) -> Iterator[dict]:
         out, seen = {"lang": [], "key": [], "place": [], "value": []}, set()
         for text, lang, hashed in zip(*(batch.column(c).to_pylist() for c in ("text", "lang", "key")), strict=True):
-            if (lang, hashed) not in seen and LETTER.search(text):
+            if (lang, hashed) not in seen and has_letters(text):
                 seen.add((lang, hashed))
                 x = features(text)
                 place = np.flatnonzero(x).astype(np.uint16)
@@ -135,14 +150,13 @@ def fit(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
     sample = encoded.withColumn("n", first).where(F.col("n") <= per_language).orderBy("lang", "key").collect()
     if not sample:
         return LanguageModel(None, {})
-    x = np.zeros((len(sample), 1 << BITS), np.float32)
-    for i, r in enumerate(sample):
-        x[i, np.frombuffer(r["place"], np.uint16)] = np.frombuffer(r["value"], np.float32)
-    language = np.array([r["lang"] for r in sample])
-    family = np.array([family_of(c) for c in language])
+    learned = [(r["lang"], (np.frombuffer(r["place"], np.uint16), np.frombuffer(r["value"], np.float32))) for r in sample]
+    families = defaultdict(list)
+    for language, row in learned:
+        families[family_of(language)].append((language, row))
     return LanguageModel(
-        OneVersusOne.fit(x, family),
-        {f: OneVersusOne.fit(x[family == f], language[family == f]) for f in sorted(set(family))},
+        OneVersusOne.fit([(family_of(language), row) for language, row in learned]),
+        {family: OneVersusOne.fit(own) for family, own in families.items()},
     )
 
 
@@ -164,7 +178,7 @@ def has_letter(text: Column) -> Column:
 
     @F.pandas_udf("boolean")
     def search(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(t and LETTER.search(t)) for t in texts], dtype=bool)
+        return pd.Series([has_letters(t) for t in texts], dtype=bool)
 
     return search(text)
 

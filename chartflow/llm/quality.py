@@ -20,12 +20,15 @@ from chartflow.llm.common import map_batches, prepare
 PASSAGE = 512
 BYTES = 129  # ASCII characters, and one place for all other bytes
 SLOTS = 1024
-WIDTH = BYTES + 2
+CHARACTERS = 128  # places for hashed characters beyond ASCII
+WIDTH = BYTES + 2 + CHARACTERS
 
 
 def passages(text: str | None) -> np.ndarray:
     """One row per passage of 512 bytes: shares of characters, variety of three-byte sequences, and fullness.
 
+    Characters beyond ASCII are told apart by their hash.
+
     An empty text is one passage of zeros.
     """
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
@@ -40,6 +43,11 @@ def passages(text: str | None) -> np.ndarray:
     seen[own[: len(hashed)] * SLOTS + hashed] = True
     out[:, BYTES] = seen.reshape(n, SLOTS).sum(axis=1) / sizes
     out[:, BYTES + 1] = sizes / PASSAGE
+    if len(first := np.flatnonzero(data >= 0xC0)):
+        b = np.append(data, [0, 0]).astype(np.uint32)
+        character = (b[first] << 16) | (b[first + 1] << 8) | np.where(b[first] >= 0xE0, b[first + 2], 0)
+        place = own[first] * CHARACTERS + ((character * np.uint32(2654435761)) >> np.uint32(25))
+        out[:, BYTES + 2 :] = np.bincount(place, minlength=n * CHARACTERS).reshape(n, CHARACTERS) / sizes[:, None]
     return out
 
 

@@ -48,3 +48,14 @@ def test_copies_count_once(rows):
     first = [r.text for r in rows("text string", [(t,) for t in few]).orderBy(F.xxhash64("text")).limit(2).collect()]
     once = rows("text string, lang string", [(t, "en") for t in texts("en", 40, "en")] + [(t, "de") for t in first])
     assert (learned.languages["germanic"].weights == language.fit(once, per_language=2).languages["germanic"].weights).all()
+
+
+def test_numbers_and_signs_are_no_letters(rows):
+    docs = rows("text string, lang string", [(t, "en") for t in texts("en", 5, "en")] + [(t, "de") for t in ("½", "²", "①", "Ⅷ 12", "_")])
+    assert [r["language"]["lang_pred"] for r in language.identify_languages(docs, docs).collect()] == ["en"] * 5 + ["und"] * 5
+
+
+def test_learns_the_most_common_languages(rows):
+    docs = rows("text string, lang string", [(t, k) for k, n in (("en", 9), ("de", 8), ("fr", 7), ("es", 2)) for t in texts(k, n, k)])
+    model = language.fit(docs, most_languages=3)
+    assert {c for own in model.languages.values() for c in own.classes} == {"en", "de", "fr"}

@@ -38,3 +38,14 @@ def test_held_out_documents_and_odd_rows(rows, words):
 def test_nothing_to_learn(rows):
     docs, labels = rows("doc_id long, text string", [(1, "x")]), rows("doc_id long, quality int", [])
     assert quality.score_quality(docs, docs, labels).first().score == 0.5
+
+
+def test_tells_texts_in_other_scripts_apart(rows):
+    """Good and bad texts have the same ASCII characters and differ in their Hindi words, which are put together at random."""
+    chosen = random.Random(7)
+    good, bad = ["पानी", "छोटा", "घर", "लोग", "समय", "नदी"], ["ढढढ", "णझ", "ऋऋ", "ठठठ", "ङञ", "औऔ"]
+    text = lambda own: " ".join(chosen.choices(own, k=120)) + "."
+    docs = rows("doc_id long, text string", [(i, text(good if i % 2 else bad)) for i in range(300)])
+    labels = rows("doc_id long, quality int", [(i, i % 2) for i in range(200)])
+    got = quality.score_quality(docs, docs.where("doc_id < 200"), labels).where("row.doc_id >= 200").select("row.doc_id", "score").collect()
+    assert len(got) == 100 and np.mean([(r.score >= 0.5) == r.doc_id % 2 for r in got]) > 0.95
