@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartflow.llm.common import stored
@@ -33,14 +33,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return pairs.select(F.col("high").alias("node"), F.col("low").alias("component")).union(pairs.select("low", "low").distinct())
 
 
-def deal_pairs(members: DataFrame, group: str, member: str, most: int) -> DataFrame:
+def deal_pairs(members: DataFrame, group: str, member: str, most: int, part: Column | None = None) -> DataFrame:
     """Adds ``unit`` and ``side``, so that every two members of a group meet in a unit of about ``most`` members.
 
     A group within ``most`` is one unit, where both members are on side 0. A
     larger one is cut into blocks; each pair of blocks is a unit, with a block
     on each side, and each block is a unit too. ``member`` decides the block.
+    ``part`` is how much of a unit's memory a member takes, if not always the same.
     """
-    sizes = members.groupBy(group).agg(F.ceil(F.count("*") * 2 / most).cast("int").alias("blocks"))
+    units = F.count("*") / most if part is None else F.greatest(F.count("*") / most, F.sum(part))
+    sizes = members.groupBy(group).agg(F.ceil(2 * units).cast("int").alias("blocks"))
     sizes = sizes.withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
     cut = members.join(sizes, group).withColumn("own", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int"))
     cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

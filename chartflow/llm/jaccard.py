@@ -19,14 +19,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartflow.llm.common import ARROW, ddl, map_batches, stored
+from chartflow.llm.common import ARROW, ddl, map_batches, prepare, stored
 from chartflow.llm.graph import connected_components, deal_pairs, spanning_links
 
 WORDS = 5
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_SHINGLES = 600_000
 RANGE_SHINGLES = 4_000_000
-PART = {"range": "int", "block": "long", "docs": "binary", "counts": "binary", "shingles": "binary", "shared": "binary"}
+ROW_SHINGLES = 96  # of a block in each range, so that the rows' own bytes stay a small part
+MOST_BLOCK_SHINGLES = 6_000_000
+UNIT_DOCS = 1024
+UNIT_SHINGLES = 8_000_000
+PART = {"range": "int", "block": "long", "docs": "binary", "owners": "binary", "shingles": "binary", "times": "binary"}
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("missing", "<i8"), ("size", "<i8"), ("high", "<i8"), ("low", "<i8")])
 SETS = {"doc_id": "long", "n_shingles": "long", "high": "long", "low": "long", "shingles": "binary"}
 
@@ -57,92 +61,87 @@ def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
 def matrix_blocks(docs: DataFrame, bits: int) -> DataFrame:
     """The sparse matrix in blocks of documents by ranges of shingles.
 
-    A shingle that several documents of a block have is sent once, as a
-    common one, so a shingle of all documents costs a range no more than one
-    entry a block. ``counts`` says how many of ``shingles`` each document of
-    the block has; the common ones come last, with their documents in
-    ``shared``. One more row for each block has its documents.
+    A range gets the shingles that one document of the block has, in order of
+    the documents, with pairs of a document's number and how many it has
+    (``owners``); then each shingle that several have, once, with how many
+    (``times``). So a shingle of all documents costs a range one entry a
+    block. One more row for each block has its documents, and which of them
+    share the latter shingles.
     """
 
-    def block(number: int, ids: list, sets: list[np.ndarray]) -> dict:
+    def block(number: int, ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
         sizes = np.array([len(s) for s in sets])
         every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.uint32), sizes)
         order = np.argsort(every, kind="stable")
         every, owner = every[order], owner[order]
-        out = {name: [] for name in PART}
-        about = np.zeros(len(sets), DOCUMENT)
-        about["doc_id"], about["missing"], about["size"] = [i or 0 for i in ids], [i is None for i in ids], sizes
-        keys = np.frombuffer(b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets), "<i8").reshape(-1, 2)
-        about["high"], about["low"] = keys[:, 0], keys[:, 1]
-        for name, v in zip(PART, (number % (1 << bits), number, about.tobytes(), None, None, None), strict=True):
-            out[name].append(v)
+        out, sharers, sharing = {name: [] for name in PART}, [], []
+
+        def add(*row) -> None:
+            for name, v in zip(PART, row, strict=True):
+                out[name].append(v)
+
         cuts = np.searchsorted(every, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else np.array([0])
         for r, (start, end) in enumerate(zip(cuts, [*cuts[1:], len(every)], strict=True)):
             if start == end:
                 continue
             s, o = every[start:end], owner[start:end]
             first = np.concatenate([[True], s[1:] != s[:-1]])
-            times = np.diff(np.append(np.flatnonzero(first), len(s)))
+            times = np.diff(np.append(np.flatnonzero(first), len(s))).astype(np.uint32)
             common = np.repeat(times > 1, times)
             by_owner = np.argsort(o[~common], kind="stable")
-            counts = np.bincount(o[~common], minlength=len(sets)).astype(np.uint32)
-            sent = np.concatenate([s[~common][by_owner], s[common & first]])
-            shared = np.concatenate([times[times > 1].astype(np.uint32), o[common]])
-            for name, v in zip(PART, (r, number, None, counts.tobytes(), sent.tobytes(), shared.tobytes()), strict=True):
-                out[name].append(v)
-        return out
-
-    hashes, done = WordHashes(), []
-
-    def number() -> int:
-        """A number for the next block, the same if its task runs again."""
-        done.append(0)
-        return (TaskContext.get().partitionId() << 32) + len(done)
-
-    def split(batch) -> Iterator[dict]:
-        ids, sets, total = [], [], 0
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-            ids.append(doc_id)
-            sets.append(shingles(text.as_py(), hashes))
-            total += len(sets[-1])
-            if total > BLOCK_SHINGLES:
-                yield block(number(), ids, sets)
-                ids, sets, total = [], [], 0
+            owners = np.column_stack(np.unique(o[~common], return_counts=True)).astype(np.uint32)
+            sharers.append(o[common])
+            sharing.append(times[times > 1])
+            add(r, number, None, owners.tobytes(), np.concatenate([s[~common][by_owner], s[common & first]]).tobytes(), sharing[-1].tobytes())
+        about = np.zeros(len(sets), DOCUMENT)
+        about["doc_id"], about["missing"], about["size"] = [i or 0 for i in ids], [i is None for i in ids], sizes
+        keys = np.frombuffer(b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets), "<i8").reshape(-1, 2)
+        about["high"], about["low"] = keys[:, 0], keys[:, 1]
+        add(number % (1 << bits), number, about.tobytes(), b"".join(o.tobytes() for o in sharers), None, b"".join(t.tobytes() for t in sharing))
+        return pa.RecordBatch.from_pydict(out, schema=pa.schema([(n, ARROW[k]) for n, k in PART.items()]))
+
+    most = min(max(BLOCK_SHINGLES, ROW_SHINGLES << bits), MOST_BLOCK_SHINGLES)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, ids, sets, total = WordHashes(), [], [], 0
+        number = TaskContext.get().partitionId() << 32  # the same if the task runs again
+        for batch in batches:
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+                ids.append(doc_id)
+                sets.append(shingles(text.as_py(), hashes))
+                total += len(sets[-1])
+                if total > most:
+                    yield block(number, ids, sets)
+                    number, ids, sets, total = number + 1, [], [], 0
         if ids:
-            yield block(number(), ids, sets)
+            yield block(number, ids, sets)
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), split, PART)
+    prepare(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(split, ddl(PART))
 
 
 def shared_columns(table: pa.Table) -> pa.Table:
-    """Of one range of shingles: for each block those that several documents have, in order of how many."""
-    rows, out = table.to_pylist(), {name: [] for name in PART}
+    """Of one range of shingles: for each block those that several documents have.
+
+    ``owners`` has the document of each shingle that only one of the block
+    has; ``times`` says how many documents have each shingle.
+    """
+    rows = table.to_pylist()
     parts = [r for r in rows if r["docs"] is None]
     sent = [np.frombuffer(r["shingles"], np.uint64) for r in parts]
-    weights = []
-    for r, s in zip(parts, sent, strict=True):
-        alone = int(np.frombuffer(r["counts"], np.uint32).sum())
-        weights.append(np.concatenate([np.ones(alone, np.uint32), np.frombuffer(r["shared"], np.uint32)[: len(s) - alone]]))
+    weights = [np.frombuffer(r["times"], np.uint32) for r in parts]
+    alone = [len(s) - len(w) for s, w in zip(sent, weights, strict=True)]
     frequency = []
     if parts:
         every, place = np.unique(np.concatenate(sent), return_inverse=True)
-        total = np.bincount(place, np.concatenate(weights), minlength=len(every))
+        weight = np.concatenate([part for n, w in zip(alone, weights, strict=True) for part in (np.ones(n, np.uint32), w)])
+        total = np.bincount(place, weight, minlength=len(every)).astype(np.uint32)
         frequency = np.split(total[place], np.cumsum([len(s) for s in sent])[:-1])
-    for r, s, f in zip(parts, sent, frequency, strict=True):
-        counts = np.frombuffer(r["counts"], np.uint32)
-        alone, shared = int(counts.sum()), np.frombuffer(r["shared"], np.uint32)
-        times, owners = shared[: len(s) - alone], shared[len(s) - alone :]
-        owner = np.concatenate([np.repeat(np.arange(len(counts), dtype=np.uint32), counts), owners])
-        s = np.concatenate([s[:alone], np.repeat(s[alone:], times)])
-        f = np.concatenate([f[:alone], np.repeat(f[alone:], times)])
-        kept = f > 1
-        for name, v in zip(PART, (r["range"], r["block"], None, owner[kept].tobytes(), s[kept].tobytes(), f[kept].astype(np.uint32).tobytes()), strict=True):
-            out[name].append(v)
-    for r in rows:
-        if r["docs"] is not None:
-            for name in PART:
-                out[name].append(r[name])
-    return pa.table(out, schema=pa.schema([(n, ARROW[k]) for n, k in PART.items()]))
+    for r, s, n, f in zip(parts, sent, alone, frequency, strict=True):
+        owners, kept = np.frombuffer(r["owners"], np.uint32).reshape(-1, 2), f > 1
+        r["owners"] = np.repeat(owners[:, 0], owners[:, 1])[kept[:n]].tobytes()
+        r["shingles"], r["times"] = s[kept].tobytes(), f[kept].tobytes()
+    return pa.Table.from_pylist(rows, schema=pa.schema([(n, ARROW[k]) for n, k in PART.items()]))
 
 
 def possible_rows(percent: int):
@@ -154,10 +153,20 @@ def possible_rows(percent: int):
 
     def merge(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        docs = np.frombuffer(next(r["docs"] for r in rows if r["docs"] is not None), DOCUMENT)
-        parts = [r for r in rows if r["docs"] is None]
-        join = lambda name, kind: np.concatenate([np.zeros(0, kind), *(np.frombuffer(r[name], kind) for r in parts)])
-        owner, found, times = join("counts", np.uint32), join("shingles", np.uint64), join("shared", np.uint32)
+        own = next(r for r in rows if r["docs"] is not None)
+        docs, sharing = np.frombuffer(own["docs"], DOCUMENT), np.frombuffer(own["times"], np.uint32)
+        parts = sorted((r for r in rows if r["docs"] is None), key=lambda r: r["range"])
+        owners = [np.frombuffer(r["owners"], np.uint32) for r in parts]
+
+        def every(name: str, kind: type) -> np.ndarray:
+            """Of the shingles of single documents, then of each that shares one."""
+            found = [np.frombuffer(r[name], kind) for r in parts]
+            single = [f[: len(o)] for f, o in zip(found, owners, strict=True)]
+            shared = [f[len(o) :] for f, o in zip(found, owners, strict=True)]
+            return np.concatenate([*single, np.repeat(np.concatenate([np.zeros(0, kind), *shared]), sharing)])
+
+        owner = np.concatenate([*owners, np.frombuffer(own["owners"], np.uint32)])
+        found, times = every("shingles", np.uint64), every("times", np.uint32)
         order = np.lexsort((found, times, owner))
         counts = np.bincount(owner, minlength=len(docs))
         sets = np.split(found[order], np.cumsum(counts)[:-1])
@@ -234,12 +243,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     hubs = rare.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("shingle", "a")
     groups = connected_components(rare.join(hubs, "shingle").select("a", F.col("doc_id").alias("b")).distinct())
 
-    # Small groups are multiplied many at a time.
+    # Small groups are multiplied many at a time. In large ones documents meet only if their numbers of shingles allow a link:
+    # each is in two classes, and any two within reach of each other have one in common.
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
     few = F.pmod(F.xxhash64("component"), F.lit(1 + groups.count() // 128))
-    sizes = sizes.select("component", F.when(F.col("members") > 64, F.struct(F.lit(1).alias("own"), F.col("component").alias("id"))).otherwise(F.struct(F.lit(0).alias("own"), few.alias("id"))).alias("group"))
-    members = candidates.join(groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "group"), "doc_id")
-    units = deal_pairs(members, "group", "doc_id", 1024).select("unit", "side", "doc_id", "n_shingles", "shingles")
+    group = F.when(F.col("members") > 64, F.struct(F.lit(1).alias("own"), F.col("component").alias("id"))).otherwise(F.struct(F.lit(0).alias("own"), few.alias("id")))
+    members = candidates.join(groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "members", group.alias("group")), "doc_id")
+    level = F.floor(F.log("n_shingles") / float(1.001 * np.log(100 / percent))) if percent < 100 else F.col("n_shingles")
+    classes = F.when(F.col("members") > UNIT_DOCS, F.array(level, level - 1)).otherwise(F.array(F.lit(0).cast("long")))
+    members = members.withColumn("class", F.explode(classes)).withColumn("group", F.struct("group", "class"))
+    units = deal_pairs(members, "group", "doc_id", UNIT_DOCS, F.col("n_shingles") / UNIT_SHINGLES).select("unit", "side", "doc_id", "n_shingles", "shingles")
     links = units.groupBy("unit").applyInArrow(linked_in_unit(percent), "a long, b long")
     components = connected_components(links).withColumnRenamed("node", "first")
     firsts = copies.join(components, "first", "left").select("high", "low", F.coalesce("component", "first").alias("component"))

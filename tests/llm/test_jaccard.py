@@ -42,3 +42,18 @@ def test_repeated_ids_and_empty_table(rows):
     got = sorted((str(r.doc_id), r.component_id) for r in jaccard.near_duplicates(docs).collect())
     assert got == [("1", 1), ("2", 1), ("2", 1), ("3", 3), ("None", None)]
     assert jaccard.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_equals_every_pair_whatever_the_blocks(rows, words, monkeypatch):
+    """Small blocks, ranges and units, with a passage that all documents share and a large group of near copies."""
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 900)
+    monkeypatch.setattr(jaccard, "RANGE_SHINGLES", 3000)
+    monkeypatch.setattr(jaccard, "ROW_SHINGLES", 1)
+    monkeypatch.setattr(jaccard, "UNIT_DOCS", 24)
+    monkeypatch.setattr(jaccard, "UNIT_SHINGLES", 2500)
+    chosen = random.Random(12)
+    head, long = " ".join(words[:12]), words[100:240]
+    texts = [f"{head} {' '.join(chosen.choices(words, k=chosen.randint(1, 60)))}" for _ in range(120)]
+    texts += [f"{head} {' '.join(long[: chosen.randint(40, 140)])} {' '.join(chosen.choices(words, k=3))}" for _ in range(90)]
+    docs = rows("doc_id long, text string", list(enumerate(texts)))
+    assert sorted(tuple(r) for r in jaccard.near_duplicates(docs).collect()) == brute_force(texts)
