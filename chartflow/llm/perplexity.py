@@ -16,7 +16,6 @@ to the tasks that seat them.
 
 from __future__ import annotations
 
-import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,20 +35,38 @@ STRENGTH = 1.0
 ADDED = 0.1  # to each count of the plain unigram model
 END, RARE = 0, 65535  # numbers of a text's end and of all words without a number
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-BLOCK_TOKENS = 600_000
-RANGE_TOKENS = 2_000_000
+# With more input both blocks and ranges grow up to the second number, so that what a block sends to a range isn't
+# mostly the row around it.
+BLOCK_TOKENS = (600_000, 2_000_000)
+RANGE_TOKENS = (2_000_000, 4_000_000)
+MANY_RANGES = 20_000  # from here on ranges grow
+ROW_TOKENS = 96
 PART = {"range": "int", "block": "long", "docs": "binary", "words": "binary"}
 SCORES = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 
-def packed(arrays: dict[str, np.ndarray]) -> bytes:
-    """Named arrays as compressed bytes; unsigned ones in the smallest type that holds them."""
-    small = {n: a.astype(np.min_scalar_type(a.max())) if len(a) and a.dtype.kind == "u" else a for n, a in arrays.items()}
-    return zstandard.compress(pickle.dumps(small, protocol=5))
+# What blocks and ranges send each other, as named arrays.
+WANTED = ("key", "seats", "count")
+TOTALS = ("key", "total")
+PAIRS = ("context", "before", "dishes", "number", "key", "spell", "count")
+ANSWERS = ("score", "known")
+BLOCK = ("n_tokens", "n_known", "base_score", "doc", "times", "rare", "doc_id", "no_id")
 
 
-def unpacked(data: bytes) -> dict[str, np.ndarray]:
-    return pickle.loads(zstandard.decompress(data))
+def packed(names: tuple[str, ...], arrays: dict[str, np.ndarray]) -> bytes:
+    """The named arrays as compressed bytes; unsigned ones in the smallest type that holds them."""
+    small = [a.astype(np.min_scalar_type(a.max())) if len(a) and a.dtype.kind == "u" else a for a in map(arrays.get, names)]
+    heads = (a.dtype.char.encode() + len(a).to_bytes(4, "little") for a in small)
+    return zstandard.compress(b"".join((*heads, *(a.tobytes() for a in small))))
+
+
+def unpacked(names: tuple[str, ...], data: bytes) -> dict[str, np.ndarray]:
+    data, out = zstandard.decompress(data), {}
+    at = 5 * len(names)
+    for head, name in zip(range(0, at, 5), names, strict=True):
+        out[name] = np.frombuffer(data, data[head : head + 1].decode(), int.from_bytes(data[head + 1 : head + 5], "little"), at)
+        at += out[name].nbytes
+    return out
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -80,8 +97,11 @@ def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (data[:-2] << 16) | (data[1:-1] << 8) | data[2:], starts, starts + sizes + 1
 
 
-def spelling_counts(words: DataFrame) -> DataFrame:
-    """How often each byte follows two others over distinct words: 2^24 rows at the very most."""
+def spelling_counts(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of three bytes in a row, in order, and how often they occur over distinct words.
+
+    There are 2^24 codes at the very most; they come to Spark's driver as one row of arrays for each first byte.
+    """
 
     def count(batch) -> Iterator[dict]:
         words = batch.column("word").to_pylist()
@@ -92,7 +112,14 @@ def spelling_counts(words: DataFrame) -> DataFrame:
             code, n = np.unique(codes[own], return_counts=True)
             yield {"code": code, "count": n}
 
-    return map_batches(words.select("word"), count, {"code": "long", "count": "long"}).groupBy("code").agg(F.sum("count").alias("count"))
+    def joined(table: pa.Table) -> pa.Table:
+        own = table.sort_by("code")
+        return pa.table({name: [own.column(name).to_numpy().tobytes()] for name in ("code", "count")}, schema=pa.schema([("code", pa.binary()), ("count", pa.binary())]))
+
+    counts = map_batches(words.select("word"), count, {"code": "long", "count": "long"}).groupBy("code").agg(F.sum("count").alias("count"))
+    rows = counts.groupBy(F.shiftright("code", 16)).applyInArrow(joined, "code binary, count binary").collect()
+    arrays = sorted(([np.frombuffer(r[name], np.int64) for name in ("code", "count")] for r in rows), key=lambda own: own[0][0])
+    return np.concatenate([np.zeros(0, np.int64), *(own[0] for own in arrays)]), np.concatenate([np.zeros(0, np.int64), *(own[1] for own in arrays)])
 
 
 def discount(once: int, twice: int) -> float:
@@ -393,9 +420,11 @@ def score_documents(docs: DataFrame, training: Column, most_frequent: int = 65_0
     counts = stored(word_counts(docs.where("learn")), "word-counts")
     ends, size = docs.agg(F.count_if("learn"), F.sum(F.octet_length("text"))).first()
     distinct, tokens = counts.agg(F.count("*"), F.sum("count")).first()
-    distinct, tokens, ranges = distinct + (ends > 0), (tokens or 0) + ends, 1 + (size or 0) // (6 * RANGE_TOKENS)
-    letters = sorted(spelling_counts(counts).collect())
-    spelling = learn_spelling(np.array([r["code"] for r in letters], np.int64), np.array([r["count"] for r in letters], float))
+    distinct, tokens, about = distinct + (ends > 0), (tokens or 0) + ends, (size or 0) // 6
+    ranges = 1 + about // int(np.clip(about // MANY_RANGES, *RANGE_TOKENS))
+    block_tokens = int(np.clip(ROW_TOKENS * ranges, *BLOCK_TOKENS))
+    code, count = spelling_counts(counts)
+    spelling = learn_spelling(code, count.astype(float))
 
     # The least count that no more than so many words reach; far fewer counts differ than words.
     above = F.sum("words").over(Window.orderBy(F.desc("count")))
@@ -407,57 +436,58 @@ def score_documents(docs: DataFrame, training: Column, most_frequent: int = 65_0
     words = Vocabulary.learn([b"", *(w for w, _ in frequent)], [ends, *(n for _, n in frequent)], others, discount(once, twice), tokens, spelling)
     sent = spark.sparkContext.broadcast(words)
     base = lambda count: np.log10((count + ADDED) / (tokens + ADDED * (distinct + 1)))
-    done: list[int] = []
 
-    def block(ids: list, texts: list[list[bytes]], learn: list[bool]) -> dict:
-        done.append(0)
-        number = (TaskContext.get().partitionId() << 32) + len(done)  # the same if the task runs again
+    def block(number: int, ids: list, texts: list[list[bytes]], learn: list[bool]) -> dict:
         about, parts = block_rows(sent.value, base(sent.value.count), texts, learn, ranges, most_customers)
         about["doc_id"], about["no_id"] = np.array([i or 0 for i in ids]), np.array([i is None for i in ids])
-        rows = [(number % ranges, number, packed(about), None), *((r, number, None, packed(p)) for r, p in parts)]
+        rows = [(number % ranges, number, packed(BLOCK, about), None), *((r, number, None, packed(PAIRS, p)) for r, p in parts)]
         return dict(zip(PART, map(list, zip(*rows, strict=True)), strict=True))
 
-    def wanted(ids: list, texts: list[list[bytes]], learn: list[bool]) -> dict:
+    def wanted(number: int, ids: list, texts: list[list[bytes]], learn: list[bool]) -> dict:
         rows = wanted_counts(sent.value, texts, learn, ranges, most_customers)
-        return {"range": [r for r, _ in rows], "words": [packed(p) for _, p in rows]}
+        return {"range": [r for r, _ in rows], "words": [packed(WANTED, p) for _, p in rows]}
+
+    def in_blocks(made, columns: dict[str, str]) -> DataFrame:
+        schema = pa.schema([(n, ARROW[k]) for n, k in columns.items()])
 
-    def in_blocks(made):
-        def read(batch) -> Iterator[dict]:
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, texts, learn, total = [], [], [], 0
-            for doc_id, text, own in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("learn").to_pylist(), strict=True):
-                ids.append(doc_id)
-                texts.append(words_of(text.as_py()))
-                learn.append(own)
-                total += len(texts[-1])
-                if total > BLOCK_TOKENS or len(ids) == RARE:
-                    yield made(ids, texts, learn)
-                    ids, texts, learn, total = [], [], [], 0
+            number = TaskContext.get().partitionId() << 32  # the same if the task runs again
+            for batch in batches:
+                for doc_id, text, own in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("learn").to_pylist(), strict=True):
+                    ids.append(doc_id)
+                    texts.append(words_of(text.as_py()))
+                    learn.append(own)
+                    total += len(texts[-1])
+                    if total > block_tokens or len(ids) == RARE:
+                        yield pa.RecordBatch.from_pydict(made(number, ids, texts, learn), schema=schema)
+                        number, ids, texts, learn, total = number + 1, [], [], [], 0
             if ids:
-                yield made(ids, texts, learn)
+                yield pa.RecordBatch.from_pydict(made(number, ids, texts, learn), schema=schema)
 
-        return read
+        return docs.mapInArrow(read, ddl(columns))
 
     def counted(table: pa.Table) -> pa.Table:
-        rows = total_counts([unpacked(w) for w in table.column("words").to_pylist()])
-        return table_of([{"range": r, "words": packed(p)} for r, p in rows])
+        rows = total_counts([unpacked(WANTED, w) for w in table.column("words").to_pylist()])
+        return table_of([{"range": r, "words": packed(TOTALS, p)} for r, p in rows])
 
     def table_of(rows: list[dict]) -> pa.Table:
         return pa.Table.from_pylist(rows, pa.schema([(n, ARROW[k]) for n, k in PART.items()]))
 
     def seated(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        totals = [unpacked(r["words"]) for r in rows if r["block"] is None]
+        totals = [unpacked(TOTALS, r["words"]) for r in rows if r["block"] is None]
         rows = [r for r in rows if r["block"] is not None]
         asked = sorted((r for r in rows if r["words"]), key=lambda r: r["block"])
         if asked:
-            for row, answer in zip(asked, answers(sent.value, [unpacked(r["words"]) for r in asked], totals, most_customers), strict=True):
-                row["words"] = packed(answer)
+            for row, answer in zip(asked, answers(sent.value, [unpacked(PAIRS, r["words"]) for r in asked], totals, most_customers), strict=True):
+                row["words"] = packed(ANSWERS, answer)
         return table_of(rows)
 
     def summed(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda r: r["range"])
-        about = next(unpacked(r["docs"]) for r in rows if r["docs"])
-        parts = [unpacked(r["words"]) for r in rows if r["words"]]
+        about = next(unpacked(BLOCK, r["docs"]) for r in rows if r["docs"])
+        parts = [unpacked(ANSWERS, r["words"]) for r in rows if r["words"]]
         score, known = (np.concatenate([p[name] for p in parts]) for name in ("score", "known"))
         rare = np.unpackbits(about["rare"], count=len(about["times"])) > 0
         known, rare_doc = np.repeat(known, about["times"][rare]), about["doc"][np.repeat(rare, about["times"])]
@@ -469,7 +499,7 @@ def score_documents(docs: DataFrame, training: Column, most_frequent: int = 65_0
         out["doc_id"] = pa.array(about["doc_id"], mask=about["no_id"])
         return pa.table(out, schema=pa.schema([(n, ARROW[k]) for n, k in SCORES.items()]))
 
-    totals = map_batches(docs, in_blocks(wanted), {"range": "int", "words": "binary"}).groupBy("range").applyInArrow(counted, ddl(PART))
-    parts = map_batches(docs, in_blocks(block), PART).unionByName(totals)
+    totals = in_blocks(wanted, {"range": "int", "words": "binary"}).groupBy("range").applyInArrow(counted, ddl(PART))
+    parts = in_blocks(block, PART).unionByName(totals)
     scored = parts.groupBy("range").applyInArrow(seated, ddl(PART)).groupBy("block").applyInArrow(summed, ddl(SCORES))
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -105,3 +105,17 @@ def test_no_training_rows(rows):
     got = perplexity.score_documents(docs, F.lit(False)).collect()
     assert all(r.n_known == 0 and r.train_tokens == 0 and math.isfinite(r.score) and math.isfinite(r.base_score) for r in got)
     assert perplexity.score_documents(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_blocks_across_batches_and_ranges(spark, rows, words, monkeypatch):
+    """How the work is cut changes no count, and scores only by the chance in the seating."""
+    chosen = random.Random(5)
+    texts = [" ".join(chosen.choices(words[:80], k=chosen.randint(1, 60))) for _ in range(150)]
+    docs, got = rows("doc_id long, text string", list(enumerate(texts))), []
+    for block, size in ((600_000, 2_000_000), (300, 200)):
+        monkeypatch.setattr(perplexity, "BLOCK_TOKENS", (block, block))
+        monkeypatch.setattr(perplexity, "RANGE_TOKENS", (size, size))
+        got.append({r.doc_id: r for r in perplexity.score_documents(docs, F.col("doc_id") % 3 > 0, 20).collect()})
+    for a, b in zip(*(map(g.get, range(150)) for g in got), strict=True):
+        assert (a.n_tokens, a.n_known, a.train_tokens) == (b.n_tokens, b.n_known, b.train_tokens)
+        assert abs(a.base_score - b.base_score) < 1e-6 and abs(a.score - b.score) < 0.1 * a.n_tokens
