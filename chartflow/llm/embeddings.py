@@ -154,7 +154,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     smallest id, which is the one kept. Vectors without label, and those that
     are NULL, zero or have parts that are NULL or not finite, have no links;
     nor have vectors of different sizes. Equal vectors are compared once and
-    counted as often as they occur.
+    counted as often as they occur. Different vectors under one id give it a row
+    for each different outcome.
     """
     usable = stored(directions(vectors), "directions")
     same = ["label", "high", "low"]
