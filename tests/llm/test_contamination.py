@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -20,8 +21,8 @@ def brute_force(text, items, width=13):
     return len(words), len(hit), sorted(f for f in found if f is not None)
 
 
-@pytest.mark.parametrize("max_windows", [50_000, 3])
-def test_equals_brute_force(rows, words, max_windows):
+@pytest.mark.parametrize("max_words", [1_000_000, 30])
+def test_equals_brute_force(rows, words, max_words):
     passage, short = " ".join(words[:20]), "Élan Vital 7"
     items = [(1, passage), (2, short), (3, None), (4, "--"), (None, " ".join(words[40:60])), (5, passage), (5, passage)]
     texts = [
@@ -36,7 +37,7 @@ def test_equals_brute_force(rows, words, max_windows):
         (" ".join(words[200:900]) + " ") * 40 + passage,
     ]
     docs = rows("n long, text string, hit string", [(i, t, "clash") for i, t in enumerate(texts)])
-    found = contamination.scan_documents(docs, rows("item_id long, text string", items), max_windows=max_windows)
+    found = contamination.scan_documents(docs, rows("item_id long, text string", items), max_words=max_words)
     got = {r["row"]["n"]: r["hit"] for r in found.collect()}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
@@ -45,6 +46,29 @@ def test_equals_brute_force(rows, words, max_windows):
     assert passages == [", ".join(words[:20]).upper()]
 
 
+@pytest.mark.parametrize("width", [1, 2, 5, 6, 13])
+def test_texts_of_few_different_words_equal_brute_force(width):
+    pick, none = random.Random(width), {"item_ids": [], "word_start": [], "word_end": []}
+    text = lambda most: " ".join(pick.choices("abc", [8, 2, 1], k=pick.randint(1, most)))
+    for _ in range(60):
+        items = {text(3 * width): [n, n + 100] for n in range(6)}
+        scanner = contamination.Scanner([(t.encode(), ids) for t, ids in items.items()], width)
+        for searched in (text(8 * width) + " d " + text(8 * width) for _ in range(5)):
+            expected = brute_force(searched, [(i, t) for t, ids in items.items() for i in ids], width)
+            n_words, n_hit, found, *_ = scanner.scan(searched, none)
+            assert (n_words, n_hit, found) == expected, (searched, items)
+
+
+def test_long_benchmark_texts_are_cut_without_losing_windows(rows, words):
+    items = rows("item_id long, text string", [(1, " ".join(words[:47])), (2, " ".join(words[:13])), (3, "one"), (4, None)])
+    found = {tuple(r["words"].decode().split()): r["item_ids"] for r in contamination.benchmark_texts(items, 13, length=5).collect()}
+    own = [w for w, ids in found.items() if 1 in ids]
+    assert max(map(len, found)) == 17
+    windows = sorted(w[i : i + 13] for w in own for i in range(len(w) - 12))
+    assert windows == sorted(tuple(words[i : i + 13]) for i in range(35))
+    assert found[("one",)] == [3]
+
+
 def test_empty_tables(rows):
     docs, none = rows("text string", [("one two",)]), rows("item_id long, text string", [])
     assert contamination.scan_documents(docs, none).first()["hit"].n_hit == 0
