@@ -144,15 +144,25 @@ def _parse_chart_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         yield pd.DataFrame(out, columns=["url", "fetch_id", "row_no", *_CHART_CELLS])
 
 
+def _title_link(root) -> str | None:
+    """Where a release page's first box links to."""
+    box = root.find("div", "a-box-inner")
+    link = box.find("a", "a-link-normal") if box is not None else None
+    return link.attrs.get("href") if link is not None else None
+
+
+def _faq_texts(root) -> list[str | None]:
+    """The title and the answers of ``FAQ_FIELDS`` on a title page; None where an element is absent."""
+    found = [root.find("h2", data_testid="subtitle"), *(root.find("li", id=li_id) for _, li_id in FAQ_FIELDS)]
+    return [el.text() if el is not None else None for el in found]
+
+
 def _parse_release_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     from chartflow.operators.html_fields import parse
 
     for batch in batches:
-        out = []
-        for url, fetch_id, html in zip(batch["url"], batch["fetch_id"], batch["html"]):
-            box = parse(html).find("div", "a-box-inner")
-            link = box.find("a", "a-link-normal") if box is not None else None
-            out.append((url, fetch_id, link.attrs.get("href") if link is not None else None))
+        pages = zip(batch["url"], batch["fetch_id"], batch["html"])
+        out = [(url, fetch_id, _title_link(parse(html))) for url, fetch_id, html in pages]
         yield pd.DataFrame(out, columns=["url", "fetch_id", "href"])
 
 
@@ -160,15 +170,8 @@ def _parse_faq_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     from chartflow.operators.html_fields import parse
 
     for batch in batches:
-        out = []
-        for url, fetch_id, html in zip(batch["url"], batch["fetch_id"], batch["html"]):
-            root = parse(html)
-            title = root.find("h2", data_testid="subtitle")
-            row = [url, fetch_id, title.text() if title is not None else None]
-            for _, li_id in FAQ_FIELDS:
-                el = root.find("li", id=li_id)
-                row.append(el.text() if el is not None else None)
-            out.append(tuple(row))
+        pages = zip(batch["url"], batch["fetch_id"], batch["html"])
+        out = [(url, fetch_id, *_faq_texts(parse(html))) for url, fetch_id, html in pages]
         yield pd.DataFrame(out, columns=["url", "fetch_id", "title"] + [f for f, _ in FAQ_FIELDS])
 
 
@@ -464,9 +467,6 @@ _FIELDS_SCHEMA = "url string, kind string, row_no int, field string, value strin
 def _page_fields_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     from chartflow.operators.html_fields import parse
 
-    def text_or_none(el):
-        return el.text() if el is not None else None
-
     for batch in batches:
         out = []
         for url, kind, html in zip(batch["url"], batch["kind"], batch["html"]):
@@ -475,13 +475,10 @@ def _page_fields_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
                 for row_no, *cells in _chart_cells(root):
                     out.extend((url, kind, row_no, f, v) for f, v in zip(_CHART_CELLS, cells))
             elif kind == "release":
-                box = root.find("div", "a-box-inner")
-                link = box.find("a", "a-link-normal") if box is not None else None
-                out.append((url, kind, 0, "title_link", link.attrs.get("href") if link is not None else None))
+                out.append((url, kind, 0, "title_link", _title_link(root)))
             elif kind == "faq":
-                out.append((url, kind, 0, "title", text_or_none(root.find("h2", data_testid="subtitle"))))
-                for field, li_id in FAQ_FIELDS:
-                    out.append((url, kind, 0, field, text_or_none(root.find("li", id=li_id))))
+                fields = ["title", *(field for field, _ in FAQ_FIELDS)]
+                out.extend((url, kind, 0, f, v) for f, v in zip(fields, _faq_texts(root)))
         yield pd.DataFrame(out, columns=["url", "kind", "row_no", "field", "value"])
 
 
